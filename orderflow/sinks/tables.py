@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.schemas import FACT_COLUMNS, fact_ddl
 
@@ -47,13 +48,19 @@ def overwrite_partition(df: DataFrame, name: str, partition_date,
         append_table(df, name, location)
         return
     view = f"_reload_batch_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(view)
+    batch = df.where(F.col("partition_date") == F.lit(str(partition_date)).cast("date"))
+    batch.createOrReplaceTempView(view)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    # Dynamic mode stages the new files and swaps the partition only when the
+    # job commits; a failed or interrupted run leaves the old partition in place.
+    spark.conf.set(key, "dynamic")
     try:
-        # A full static partition spec replaces exactly that partition.
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (partition_date = DATE '{partition_date}') "
-                  f"SELECT {', '.join(c for c in FACT_COLUMNS if c != 'partition_date')} "
-                  f"FROM {view}")
+        cols = ", ".join(c for c in FACT_COLUMNS if c != "partition_date")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (partition_date) "
+                  f"SELECT {cols}, partition_date FROM {view}")
     finally:
+        spark.conf.set(key, previous)
         spark.catalog.dropTempView(view)
 
 
