@@ -9,7 +9,7 @@ only the current step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.session import checkpoint_dir
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
 
 
 def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
-                       max_iterations: int = 200, tolerance: float = 1e-10) -> DataFrame:
+                       max_iterations: int = 300, tolerance: float = 1e-7) -> DataFrame:
     """PageRank on the graph linking items that share a group, without building pairs.
 
     ``incidence`` holds distinct (group, item) rows. Two items are linked with
@@ -60,28 +60,31 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
     weights = inc.groupBy("item").agg(F.sum(F.col("k") - 1).alias("w"),
                                       F.count(F.lit(1)).alias("groups"))
     inc = inc.select("group", "item").checkpoint()
+    weights = weights.select("item", "w").checkpoint()
     n = weights.count()
     if n == 0:
         return spark.createDataFrame([], "item string, rank double")
     base = (1.0 - damping) / n
-    ranks = weights.select("item", "w", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for i in range(max_iterations):
-        contrib = ranks.select("item", (F.col("rank") / F.col("w")).alias("c"))
-        per_group = inc.join(contrib, "item")
-        totals = per_group.groupBy("group").agg(F.sum("c").alias("s"))
-        received = (per_group.join(totals, "group")
-                    .groupBy("item").agg(F.sum(F.col("s") - F.col("c")).alias("inflow")))
-        new = (ranks.select("item", "w").join(received, "item", "left")
-               .select("item", "w", (F.lit(base) + F.lit(damping)
-                                     * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        if i % 5 == 4 or i == max_iterations - 1:
-            delta = (new.alias("a").join(ranks.alias("b"), "item")
+    ranks = weights.select("item", F.lit(1.0 / n).alias("rank"))
+    # Each iteration reads the previous ranks once, so a few iterations can be
+    # chained lazily; the chain is checkpointed every ``checkpoint_every`` steps,
+    # where convergence is also checked.
+    checkpoint_every = 5
+    previous = ranks.checkpoint()
+    ranks = previous
+    for i in range(1, max_iterations + 1):
+        contrib = ranks.join(weights, "item").select("item", (F.col("rank") / F.col("w")).alias("c"))
+        per_group = inc.join(contrib, "item").withColumn(
+            "s", F.sum("c").over(Window.partitionBy("group")))
+        received = per_group.groupBy("item").agg(F.sum(F.col("s") - F.col("c")).alias("inflow"))
+        ranks = weights.join(received, "item", "left").select(
+            "item", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+        if i % checkpoint_every == 0 or i == max_iterations:
+            ranks = ranks.checkpoint()
+            delta = (ranks.alias("a").join(previous.alias("b"), "item")
                      .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("b.rank"))
                           .alias("d")).first()["d"])
-            ranks = new
+            previous = ranks
             if delta is None or delta < tolerance:
                 break
-        else:
-            ranks = new
     return ranks.select("item", "rank")
