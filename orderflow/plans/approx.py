@@ -74,12 +74,12 @@ def sample_orders_by_state(spark: SparkSession, source, seed: int = 42,
     o = t.orders.select("order_id", "customer_id", "order_status",
                         "order_purchase_timestamp").join(
         customer_rows(t, "customer_state"), "customer_id")
-    sizes = o.groupBy("customer_state").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = o.groupBy(F.col("customer_state").alias("_state")).agg(F.count(F.lit(1)).alias("_n"))
     draw = (F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(1 << 53))
             / F.lit(float(1 << 53)))
-    kept = (o.join(sizes, o["customer_state"].eqNullSafe(sizes["customer_state"]))
+    kept = (o.join(sizes, o["customer_state"].eqNullSafe(sizes["_state"]))
             .where((F.col("_n") < small_state) | (draw < fraction)))
-    return kept.select("order_id", o["customer_state"], "order_status",
+    return kept.select("order_id", "customer_state", "order_status",
                        "order_purchase_timestamp")
 
 
