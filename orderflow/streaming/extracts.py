@@ -103,6 +103,8 @@ def start_daily_purchases(spark: SparkSession, landing_dir: str, state_dir: str,
         pairs = (orders.select(day_of(field(3)).alias("purchase_day"),
                                field(0).alias("order_id"))
                  .groupBy("purchase_day", "order_id").agg(F.count(F.lit(1)).alias("lines")))
+        if pairs.isEmpty():
+            return
         _write_batch_partition(pairs, pairs_dir, batch_id, [])
         touched = pairs.select("purchase_day").distinct()
         stored = s.read.parquet(pairs_dir)
