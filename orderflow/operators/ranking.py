@@ -104,3 +104,34 @@ def top_n_per_group(df: DataFrame, group_cols: list[str], order_cols: list["str
     """
     w = Window.partitionBy(*group_cols).orderBy(*_order_exprs(order_cols))
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def prefix_sum_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                             value_col: str, out_col: str, inclusive: bool = False,
+                             partitions: int | None = None) -> DataFrame:
+    """Add the running sum of ``value_col`` inside each group, in ``order_cols`` order.
+
+    Rows are range-partitioned on (group, order), so a group larger than one
+    task is split over several partitions. Each partition's piece of a group
+    gets its local running sum from a window over that piece, and the totals of
+    the earlier pieces (a small table: one row per partition and group) are
+    added as an offset. ``inclusive=False`` sums only the earlier rows.
+    """
+    keys = [F.col(c) for c in group_cols + order_cols]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
+    placed = (df.repartitionByRange(n, *keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    piece = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
+    frame = piece.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    local = placed.withColumn("_local", F.coalesce(F.sum(value_col).over(frame), F.lit(0)))
+    blocks = placed.groupBy("_pid", *group_cols).agg(F.sum(value_col).alias("_total"))
+    by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_total").over(
+        by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    b = blocks.alias("_b")
+    p = local.alias("_p")
+    joined = p.join(b, _null_safe_on(p, b, ["_pid", *group_cols]))
+    return joined.select(*[F.col(f"_p.{c}") for c in df.columns],
+                         (F.col("_p._local") + F.col("_b._offset")).alias(out_col))

@@ -265,3 +265,122 @@ SELECT f.order_id, coalesce(orows.order_rows, 0) AS order_rows,
 FROM f LEFT JOIN orows USING (order_id) LEFT JOIN pay USING (order_id)
 LEFT JOIN rev USING (order_id) LEFT JOIN grp USING (order_id) LEFT JOIN cust USING (order_id)
 """
+
+
+# --- the fact's building blocks as jobs ---------------------------------------------
+
+def sum_item_price(spark: SparkSession, source) -> DataFrame:
+    """Price sum per item group (order, product, seller, shipping-limit text)."""
+    from orderflow.operators.rollup import sum_item_price as op
+    return op(Tables.of(spark, source).items)
+
+
+def count_items(spark: SparkSession, source) -> DataFrame:
+    """Rows per item group."""
+    from orderflow.operators.rollup import count_items as op
+    return op(Tables.of(spark, source).items)
+
+
+def sum_item_freight(spark: SparkSession, source) -> DataFrame:
+    """Freight sum per item group."""
+    from orderflow.operators.rollup import sum_item_freight as op
+    return op(Tables.of(spark, source).items)
+
+
+def join_items_sellers(spark: SparkSession, source) -> DataFrame:
+    """Item groups with seller location; groups of unknown sellers drop out."""
+    t = Tables.of(spark, source)
+    return rollup_items(t.items).join(project_sellers(t.sellers), "seller_id")
+
+
+def join_orders_reviews(spark: SparkSession, source) -> DataFrame:
+    """One row per order and valid review; unreviewed orders drop out."""
+    t = Tables.of(spark, source)
+    return t.orders.join(select_valid_reviews(t.reviews), "order_id")
+
+
+def join_orders_payments(spark: SparkSession, source) -> DataFrame:
+    """Orders with valid reviews, multiplied by their payments."""
+    t = Tables.of(spark, source)
+    return (t.orders.join(select_valid_reviews(t.reviews), "order_id")
+            .join(t.payments, "order_id"))
+
+
+def cogroup_orders(spark: SparkSession, source) -> DataFrame:
+    """Orders, payments and valid reviews co-grouped by order id.
+
+    One row per order id found in any of the three; each side's rows are a
+    sorted array (empty when absent), rendered as JSON text so results compare
+    as plain values.
+    """
+    from orderflow.operators.relational import cogroup_by_key
+    t = Tables.of(spark, source)
+    grouped = cogroup_by_key({
+        "orders": t.orders.select("order_id", "customer_id", "order_status"),
+        "payments": t.payments.select("order_id", "payment_sequential", "payment_type",
+                                      "payment_value"),
+        "reviews": select_valid_reviews(t.reviews),
+    }, "order_id")
+    return grouped.select("order_id", *[F.to_json(c).alias(c)
+                                        for c in ["orders", "payments", "reviews"]])
+
+
+def project_dimensions(spark: SparkSession, source) -> DataFrame:
+    """Seller, product and customer projections the fact reads, as one tagged relation."""
+    t = Tables.of(spark, source)
+    s = project_sellers(t.sellers).select(F.lit("seller").alias("dimension"),
+                                          F.col("seller_id").alias("id"),
+                                          F.col("seller_city").alias("a"),
+                                          F.col("seller_state").alias("b"))
+    p = project_products(t.products).select(F.lit("product").alias("dimension"),
+                                            F.col("product_id").alias("id"),
+                                            F.col("product_category_name").alias("a"),
+                                            F.lit(None).cast("string").alias("b"))
+    c = project_customers(t.customers).select(F.lit("customer").alias("dimension"),
+                                              F.col("customer_id").alias("id"),
+                                              F.col("customer_city").alias("a"),
+                                              F.col("customer_state").alias("b"))
+    return s.unionByName(p).unionByName(c)
+
+
+SUM_ITEM_PRICE_SQL = """
+SELECT order_id, product_id, seller_id, shipping_limit_date,
+       CAST(sum(CAST(price AS DECIMAL(18,2))) AS DOUBLE) AS price
+FROM order_items GROUP BY order_id, product_id, seller_id, shipping_limit_date
+"""
+
+COUNT_ITEMS_SQL = """
+SELECT order_id, product_id, seller_id, shipping_limit_date, count(*) AS itens_count
+FROM order_items GROUP BY order_id, product_id, seller_id, shipping_limit_date
+"""
+
+SUM_ITEM_FREIGHT_SQL = """
+SELECT order_id, product_id, seller_id, shipping_limit_date,
+       CAST(sum(CAST(freight_value AS DECIMAL(18,2))) AS DOUBLE) AS freight_value
+FROM order_items GROUP BY order_id, product_id, seller_id, shipping_limit_date
+"""
+
+JOIN_ITEMS_SELLERS_SQL = f"""
+SELECT g.seller_id, g.order_id, g.product_id, g.shipping_limit_date, g.itens_count, g.price,
+       g.freight_value, s.seller_city, s.seller_state
+FROM ({ITEM_ROLLUP_SQL}) g JOIN shop_sellers s ON g.seller_id = s.seller_id
+"""
+
+JOIN_ORDERS_REVIEWS_SQL = f"""
+SELECT o.*, r.review_score FROM shop_orders o JOIN ({VALID_REVIEWS_SQL}) r ON o.order_id = r.order_id
+"""
+
+JOIN_ORDERS_PAYMENTS_SQL = f"""
+SELECT o.*, r.review_score, p.payment_sequential, p.payment_type, p.payment_installments,
+       p.payment_value
+FROM shop_orders o JOIN ({VALID_REVIEWS_SQL}) r ON o.order_id = r.order_id
+JOIN order_payments p ON o.order_id = p.order_id
+"""
+
+PROJECT_DIMENSIONS_SQL = """
+SELECT 'seller' AS dimension, seller_id AS id, seller_city AS a, seller_state AS b FROM shop_sellers
+UNION ALL
+SELECT 'product', product_id, product_category_name, NULL FROM shop_products
+UNION ALL
+SELECT 'customer', customer_id, customer_city, customer_state FROM shop_customers
+"""

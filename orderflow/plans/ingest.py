@@ -89,17 +89,31 @@ def typed_extract(marked: DataFrame, table: str) -> DataFrame:
                          for c in cols])
 
 
-def tables_from_lines(spark: SparkSession, lines: DataFrame) -> Tables:
-    """The seven typed inputs built from landed extract lines."""
-    marked = with_fields(mark_headers(lines))
+def stage_marked_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Parse every landed line once and store it partitioned by extract.
+
+    The seven typed inputs then each read only their own extract's partition,
+    instead of scanning and splitting the whole text seven times.
+    """
+    marked = with_fields(mark_headers(lines)).select(
+        "extract", "file_name", "line_no", "is_header", "line", "fields", "n_fields")
+    marked.write.mode("overwrite").partitionBy("extract").parquet(path)
+    return spark.read.parquet(path)
+
+
+def tables_from_lines(spark: SparkSession, lines: DataFrame,
+                      staging_path: str | None = None) -> Tables:
+    """The seven typed inputs built from landed extract lines (parsed once, staged)."""
+    marked = stage_marked_lines(spark, lines, staging_path or work_path(spark, "parsed_lines"))
     return Tables(spark, frames={t: typed_extract(marked, t) for t in EXTRACT_TABLES.values()})
 
 
 def order_fact_from_lines(spark: SparkSession, source,
-                          partition_date: "str | dt.date | None" = None) -> DataFrame:
+                          partition_date: "str | dt.date | None" = None,
+                          staging_path: str | None = None) -> DataFrame:
     """The order fact built from the seven landed extracts' raw CSV lines."""
     lines = Tables.of(spark, source).extract_lines
-    return build_order_fact(tables_from_lines(spark, lines), partition_date)
+    return build_order_fact(tables_from_lines(spark, lines, staging_path), partition_date)
 
 
 # --- validation -----------------------------------------------------------------

@@ -12,10 +12,11 @@ Two dialects turn them into fields:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import nullif_empty, split_fields, strip_quotes
+from orderflow.operators.ranking import prefix_sum_within_groups
 
 PARSED_COLUMNS = ["line_id", "file_name", "extract", "line_no", "n_fields", "fields"]
 
@@ -80,29 +81,27 @@ _CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 def parse_quoted(lines: DataFrame) -> DataFrame:
     """Quote-aware parse of landed files, one row per CSV record.
 
-    A line opens a new record when the quotes before it in its file are
-    balanced. The parity comes from a running count of quote characters per
-    file, so records are found without gathering a file into one value; only
-    the few lines of one record are joined back together.
+    A line opens a new record when the quote characters before it in its file
+    are balanced. Both the quote count before each line and the running number
+    of record starts are prefix sums per file, computed piecewise over
+    range partitions, so a very large file is split across tasks; only the few
+    lines of one record are joined back together.
     """
-    per_file = Window.partitionBy("file_name").orderBy("line_no")
-    before = per_file.rowsBetween(Window.unboundedPreceding, -1)
     quotes = F.length(F.col("line")) - F.length(F.regexp_replace("line", '"', ""))
-    marked = (lines.select("file_name", "line_no", "line")
-              .withColumn("_q", quotes)
-              .withColumn("_open", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2 == 1)
-              .withColumn("_start", F.when(~F.col("_open"), F.col("line_no")))
-              .withColumn("_record", F.max("_start").over(
-                  per_file.rowsBetween(Window.unboundedPreceding, 0))))
+    base = lines.select("file_name", "line_no", "line", quotes.alias("_q"))
+    before = prefix_sum_within_groups(base, ["file_name"], ["line_no"], "_q", "_q_before")
+    starts = before.withColumn("_start", (F.col("_q_before") % 2 == 0).cast("long"))
+    numbered = prefix_sum_within_groups(starts, ["file_name"], ["line_no"], "_start", "_record",
+                                        inclusive=True)
     headers = header_line_numbers(lines)
-    records = (marked.groupBy("file_name", "_record").agg(
+    records = (numbered.groupBy("file_name", "_record").agg(
+        F.min("line_no").alias("line_no"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
                                  lambda s: s["line"]), "\n").alias("text"))
         .join(headers, "file_name")
-        .where((F.col("_record") != F.col("_header_no")) & (F.col("text") != "")))
+        .where((F.col("line_no") != F.col("_header_no")) & (F.col("text") != "")))
     fields = F.transform(F.regexp_extract_all("text", F.lit(_CSV_FIELD), 1),
                          lambda x: F.translate(x, "\"'", ""))
     return records.select(
-        "file_name", extract_name("file_name").alias("extract"),
-        F.col("_record").alias("line_no"), F.size(fields).cast("int").alias("n_fields"),
-        fields.alias("fields"))
+        "file_name", extract_name("file_name").alias("extract"), "line_no",
+        F.size(fields).cast("int").alias("n_fields"), fields.alias("fields"))

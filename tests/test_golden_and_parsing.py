@@ -71,3 +71,40 @@ def test_double_text_matches_python_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(double_text("v")).collect()]
     assert got == [repr(v) for v in values]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quoted_parse_matches_python_csv_on_landed_files(spark, sf):
+    from conftest import data_dir
+    lines = spark.read.parquet(f"{data_dir(sf)}/extract_lines.parquet")
+    got = {(r["file_name"], r["line_no"]): r["fields"] for r in parse_quoted(lines).collect()}
+    pdf = lines.toPandas().sort_values(["file_name", "line_no"])
+    expected = {}
+    for name, g in pdf.groupby("file_name"):
+        text = "\n".join(g.line)
+        starts, depth = [], 0
+        for no, line in zip(g.line_no, g.line):
+            if depth % 2 == 0:
+                starts.append(no)
+            depth += line.count('"')
+        # csv.reader gives an empty row for an empty line outside quotes
+        records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        kept = [no for no, line in zip(g.line_no, g.line) if no in starts and line != ""]
+        assert len(kept) == len(records)
+        for no, rec in zip(kept, records):
+            if no != g.line_no.min():
+                expected[(name, no)] = [f.replace('"', "").replace("'", "") for f in rec]
+    assert got.keys() == expected.keys()
+    assert all(got[k] == expected[k] for k in got)
+
+
+def test_quoted_equals_plain_for_files_without_quotes(spark):
+    from conftest import data_dir
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/extract_lines.parquet")
+    quoted_files = {r[0] for r in lines.where(F.col("line").contains('"'))
+                    .select("file_name").distinct().collect()}
+    plain = {(r["file_name"], r["line_no"]): r["fields"] for r in parse_lines(lines).collect()
+             if r["file_name"] not in quoted_files}
+    quoted = {(r["file_name"], r["line_no"]): r["fields"] for r in parse_quoted(lines).collect()
+              if r["file_name"] not in quoted_files}
+    assert plain == quoted
