@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
 
 
 def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
-                       max_iterations: int = 300, tolerance: float = 1e-7) -> DataFrame:
+                       max_iterations: int = 300, tolerance: float = 1e-5) -> DataFrame:
     """PageRank on the graph linking items that share a group, without building pairs.
 
     ``incidence`` holds distinct (group, item) rows. Two items are linked with
@@ -50,6 +50,9 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
     S(g) = sum of c over the group's items, an item receives
     sum over its groups of S(g) - c(v), so each iteration costs one pass over
     the incidence rows instead of one over all linked pairs.
+    Iteration stops when no rank moved by more than ``tolerance`` (relative)
+    over the last five iterations; with the 0.85 contraction per step the
+    remaining error is then about twice that.
     Returns ``item``, ``rank`` for items with at least one link.
     """
     spark = incidence.sparkSession

@@ -64,11 +64,10 @@ def typed_extract(marked: DataFrame, table: str) -> DataFrame:
     """
     extract = {v: k for k, v in EXTRACT_TABLES.items()}[table]
     cols = INPUT_COLUMNS[table]
-    kept = (F.col("extract") == extract) & ~F.col("is_header") & (F.col("line") != "")
+    kept = (F.col("extract") == extract) & F.col("is_data")
     rows = marked.where(kept)
     picked = [nullif_empty(F.get(F.col("fields"), i)).alias(c) for i, c in enumerate(cols)]
-    rows = rows.select(*picked, "n_fields", "file_name", "line_no", "is_header", "line",
-                       "extract")
+    rows = rows.select(*picked, "n_fields", "file_name", "line_no", "is_data", "extract")
     if table == "order_reviews":
         rows = rows.where((F.col("n_fields") >= 3) & (F.length("order_id") == 32))
     bad = F.lit(False)
@@ -96,24 +95,45 @@ def stage_marked_lines(spark: SparkSession, lines: DataFrame, path: str) -> Data
     instead of scanning and splitting the whole text seven times.
     """
     marked = with_fields(mark_headers(lines)).select(
-        "extract", "file_name", "line_no", "is_header", "line", "fields", "n_fields")
+        "extract", "file_name", "line_no",
+        (~F.col("is_header") & (F.col("line") != "")).alias("is_data"), "fields", "n_fields")
     marked.write.mode("overwrite").partitionBy("extract").parquet(path)
     return spark.read.parquet(path)
 
 
+def stage_quoted_records(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Quote-aware records of every landed file, stored partitioned by extract."""
+    records = parse_quoted(lines).select(
+        "extract", "file_name", "line_no", F.lit(True).alias("is_data"), "fields", "n_fields")
+    records.write.mode("overwrite").partitionBy("extract").parquet(path)
+    return spark.read.parquet(path)
+
+
 def tables_from_lines(spark: SparkSession, lines: DataFrame,
-                      staging_path: str | None = None) -> Tables:
-    """The seven typed inputs built from landed extract lines (parsed once, staged)."""
-    marked = stage_marked_lines(spark, lines, staging_path or work_path(spark, "parsed_lines"))
+                      staging_path: str | None = None, dialect: str = "plain") -> Tables:
+    """The seven typed inputs built from landed extract lines (parsed once, staged).
+
+    ``dialect="plain"`` cuts every line at every comma after deleting quotes;
+    ``dialect="quoted"`` reads standard CSV records, so quoted commas and line
+    breaks stay inside their value.
+    """
+    path = staging_path or work_path(spark, "parsed_lines")
+    if dialect == "quoted":
+        marked = stage_quoted_records(spark, lines, path)
+    elif dialect == "plain":
+        marked = stage_marked_lines(spark, lines, path)
+    else:
+        raise ValueError(f"unknown dialect {dialect!r}")
     return Tables(spark, frames={t: typed_extract(marked, t) for t in EXTRACT_TABLES.values()})
 
 
 def order_fact_from_lines(spark: SparkSession, source,
                           partition_date: "str | dt.date | None" = None,
-                          staging_path: str | None = None) -> DataFrame:
+                          staging_path: str | None = None, dialect: str = "plain") -> DataFrame:
     """The order fact built from the seven landed extracts' raw CSV lines."""
     lines = Tables.of(spark, source).extract_lines
-    return build_order_fact(tables_from_lines(spark, lines, staging_path), partition_date)
+    return build_order_fact(tables_from_lines(spark, lines, staging_path, dialect),
+                            partition_date)
 
 
 # --- validation -----------------------------------------------------------------
@@ -254,3 +274,8 @@ def _order_fact_from_lines_sql() -> str:
 
 
 ORDER_FACT_FROM_LINES_SQL = _order_fact_from_lines_sql()
+
+
+def order_fact_quoted(spark: SparkSession, source, partition_date=None) -> DataFrame:
+    """The order fact from landed lines read as standard CSV (quoted dialect)."""
+    return order_fact_from_lines(spark, source, partition_date, dialect="quoted")

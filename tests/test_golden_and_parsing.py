@@ -108,3 +108,14 @@ def test_quoted_equals_plain_for_files_without_quotes(spark):
     quoted = {(r["file_name"], r["line_no"]): r["fields"] for r in parse_quoted(lines).collect()
               if r["file_name"] not in quoted_files}
     assert plain == quoted
+
+
+def test_golden_fact_with_quoted_dialect(spark, lines):
+    out = ingest.order_fact_from_lines(spark, {"extract_lines": lines}, "2021-09-01",
+                                       dialect="quoted")
+    rows = out.collect()
+    # The quoted comma stays in the city; the review with a line break is whole.
+    assert {r["seller_state"] for r in rows if r["seller_id"] == "s2"} == {"RS"}
+    assert {r["seller_city"] for r in rows if r["seller_id"] == "s2"} == {
+        "novo hamburgo, rio grande do sul"}
+    assert len(rows) == 6

@@ -116,3 +116,37 @@ def test_components_match_brute_force(spark):
     assert len(got) == len(expected)
     for r in got.itertuples():
         assert expected[r.node] == (r.component, r.size)
+
+
+def test_copurchase_rank_matches_dense_power_iteration(spark):
+    import itertools
+
+    import numpy as np
+    folder = data_dir("sf0.01")
+    got = graphs.product_copurchase_rank(spark, folder).toPandas()
+    items = pd.read_parquet(f"{folder}/order_items.parquet")[["order_id", "product_id"]]
+    weights = {}
+    for _, g in items.drop_duplicates().groupby("order_id"):
+        for a, b in itertools.permutations(sorted(g.product_id), 2):
+            weights[(a, b)] = weights.get((a, b), 0) + 1
+    nodes = sorted({a for a, _ in weights})
+    idx = {p: i for i, p in enumerate(nodes)}
+    n = len(nodes)
+    src = np.array([idx[a] for a, _ in weights])
+    dst = np.array([idx[b] for _, b in weights])
+    w = np.array(list(weights.values()), dtype=float)
+    out_w = np.bincount(src, weights=w, minlength=n)
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        nxt = np.full(n, 0.15 / n)
+        np.add.at(nxt, dst, 0.85 * r[src] * w / out_w[src])
+        done = np.abs(nxt - r).max() < 1e-16
+        r = nxt
+        if done:
+            break
+    neighbours = pd.Series([a for a, _ in weights]).value_counts()
+    exp = pd.DataFrame({"product_id": nodes, "r": r, "nb": [neighbours[p] for p in nodes]})
+    m = got.merge(exp, on="product_id", how="outer")
+    assert len(m) == len(got) == n
+    assert ((m["rank"] - m.r).abs() / m.r).max() < 1e-4
+    assert (m.neighbours == m.nb).all()
