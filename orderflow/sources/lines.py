@@ -12,13 +12,52 @@ Two dialects turn them into fields:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import nullif_empty, split_fields, strip_quotes
 from orderflow.operators.ranking import prefix_sum_within_groups
+from orderflow.session import checkpoint_dir
 
 PARSED_COLUMNS = ["line_id", "file_name", "extract", "line_no", "n_fields", "fields"]
+LINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "landed_at"]
+
+
+def read_landed_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Landed CSV files as lines: (line_id, file_name, line_no, line, landed_at).
+
+    Files are read as text and split across tasks by byte ranges. A line's
+    number is its position in the block the reader gave it, plus the lines of
+    the file's earlier blocks (a small table: one row per block), so large
+    files never pass through one task. ``landed_at`` is the file's
+    modification time; ``file_name`` is the path after ``root`` when given.
+    """
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("_mid"))
+    # Freeze the row numbering once so that retries cannot renumber lines.
+    checkpoint_dir(spark)
+    raw = raw.checkpoint(eager=True)
+    blocks = raw.groupBy("_path", "_block").agg(F.min("_mid").alias("_first"),
+                                                F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = raw.join(blocks, ["_path", "_block"]).withColumn(
+        "line_no", F.col("_mid") - F.col("_first") + F.col("_before") + 1)
+    name = F.col("_path")
+    if root:
+        prefix = root.rstrip("/") + "/"
+        name = F.regexp_replace(name, "^(file:)?" + _regex_escape(prefix.removeprefix("file:")), "")
+    return numbered.select(F.xxhash64("_path", "line_no").alias("line_id"),
+                           name.alias("file_name"), "line_no", "line", "landed_at")
+
+
+def _regex_escape(text: str) -> str:
+    return "".join("\\" + ch if ch in ".^$*+?{}[]\\|()" else ch for ch in text)
 
 
 def extract_name(file_name: "str | Column") -> Column:

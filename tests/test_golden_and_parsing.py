@@ -119,3 +119,42 @@ def test_golden_fact_with_quoted_dialect(spark, lines):
     assert {r["seller_city"] for r in rows if r["seller_id"] == "s2"} == {
         "novo hamburgo, rio grande do sul"}
     assert len(rows) == 6
+
+
+def test_read_landed_files_numbers_lines(spark, scratch_dir):
+    import os
+    from orderflow.sources.lines import read_landed_files
+    expected = set()
+    for _, name, no, line, _ in golden.landed_lines():
+        expected.add((name, no, line))
+    by_file = {}
+    for name, no, line in sorted(expected):
+        by_file.setdefault(name, []).append(line)
+    for name, body in by_file.items():
+        target = os.path.join(scratch_dir, name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", newline="") as fh:
+            fh.write("\n".join(body) + "\n")
+    got = read_landed_files(spark, f"{scratch_dir}/landing/*", root=scratch_dir)
+    rows = {(r["file_name"], r["line_no"], r["line"]) for r in got.collect()}
+    assert rows == expected
+    fact_rows = ingest.order_fact_from_lines(spark, {"extract_lines": got}, "2021-09-01")
+    assert sorted(map(tuple, fact_rows.collect()), key=repr) == sorted(golden.EXPECTED, key=repr)
+
+
+def test_read_landed_files_across_split_blocks(spark, scratch_dir):
+    import os
+    from orderflow.sources.lines import read_landed_files
+    body = [f"line {i:04d},{'x' * (i % 7)}" for i in range(1, 400)]
+    os.makedirs(f"{scratch_dir}/landing/20210901", exist_ok=True)
+    with open(f"{scratch_dir}/landing/20210901/orders_extract_000.csv", "w") as fh:
+        fh.write("\n".join(body) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "512")  # force many byte-range blocks for one file
+    try:
+        got = read_landed_files(spark, f"{scratch_dir}/landing/*", root=scratch_dir)
+        rows = sorted((r["line_no"], r["line"]) for r in got.collect())
+    finally:
+        spark.conf.set(key, previous)
+    assert rows == [(i, line) for i, line in enumerate(body, start=1)]
