@@ -98,7 +98,7 @@ def stage_marked_lines(spark: SparkSession, lines: DataFrame, path: str) -> Data
         "extract", "file_name", "line_no",
         (~F.col("is_header") & (F.col("line") != "")).alias("is_data"), "fields", "n_fields")
     marked.write.mode("overwrite").partitionBy("extract").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(marked.schema).parquet(path)
 
 
 def stage_quoted_records(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
@@ -106,7 +106,7 @@ def stage_quoted_records(spark: SparkSession, lines: DataFrame, path: str) -> Da
     records = parse_quoted(lines).select(
         "extract", "file_name", "line_no", F.lit(True).alias("is_data"), "fields", "n_fields")
     records.write.mode("overwrite").partitionBy("extract").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
 
 
 def tables_from_lines(spark: SparkSession, lines: DataFrame,

@@ -29,10 +29,11 @@ def read_landed_files(spark: SparkSession, path: str, root: str | None = None) -
     Files are read as text and split across tasks by byte ranges. A line's
     number is its position in the block the reader gave it, plus the lines of
     the file's earlier blocks (a small table: one row per block), so large
-    files never pass through one task. ``landed_at`` is the file's
+    files never pass through one task. Folders below ``path`` are searched
+    recursively. ``landed_at`` is the file's
     modification time; ``file_name`` is the path after ``root`` when given.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),

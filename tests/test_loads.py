@@ -92,3 +92,22 @@ def test_strict_load_round_trip_and_failures(spark, scratch_dir):
     spark.createDataFrame([(header,), (good + ",x",)], "value string").coalesce(1).write.text(extra)
     with pytest.raises(ValueError):
         loads.load_fact_csv_strict(spark, folder, extra).count()
+
+
+def test_command_line_builds_fact_from_landed_files(spark, scratch_dir):
+    import os
+
+    import golden
+    from orderflow.__main__ import main
+    by_file = {}
+    for _, name, no, line, _ in golden.landed_lines():
+        by_file.setdefault(name, []).append((no, line))
+    for name, rows in by_file.items():
+        target = os.path.join(scratch_dir, "in", name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    name = _name()
+    assert main(["from-files", "--landing", f"{scratch_dir}/in", "--table", name,
+                 "--date", "2021-09-01", "--location", f"{scratch_dir}/t"]) == 0
+    assert spark.table(name).count() == len(golden.EXPECTED)
