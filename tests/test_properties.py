@@ -3,6 +3,7 @@
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -79,3 +80,51 @@ def test_fact_plan_scans_items_once_without_python_or_cartesian(spark):
                  "BroadcastNestedLoopJoin"]:
         assert node not in plan
     assert "ReadSchema: struct<order_id:string,product_id:string,seller_id:string," in plan
+
+
+text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab ,\"'é5-")), max_size=6))
+doubles = st.one_of(st.floats(min_value=-1e15, max_value=1e15, allow_nan=False),
+                    st.integers(-10**9, 10**9).map(lambda c: c / 100))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(text, text, doubles, st.integers(-5, 10**12)), min_size=1,
+                     max_size=6))
+def test_csv_export_then_strict_load_round_trips(spark, rows):
+    import datetime as dt
+    import tempfile
+
+    from orderflow.schemas import FACT_FIELDS, fact_schema
+    from orderflow.sinks.csv import write_csv
+    from orderflow.sources.text import load_csv_strict
+
+    def fact_row(city, category, money, count):
+        values = []
+        for name, kind, _ in FACT_FIELDS:
+            if name == "customer_city":
+                values.append(city)
+            elif name == "product_category_name":
+                values.append(category)
+            elif kind == "double":
+                values.append(money)
+            elif kind == "bigint":
+                values.append(count)
+            elif kind == "date":
+                values.append(dt.date(2021, 9, 1))
+            else:
+                values.append("v")
+        return tuple(values)
+
+    data = [fact_row(*r) for r in rows]
+    df = spark.createDataFrame(data, fact_schema())
+    path = tempfile.mkdtemp(prefix="orderflow-roundtrip-") + "/csv"
+    write_csv(df, path)
+    has_comma = any(v is not None and "," in v for r in rows for v in r[:2])
+    if has_comma:
+        with pytest.raises(ValueError):
+            load_csv_strict(spark, path)
+        return
+    back = sorted(map(tuple, load_csv_strict(spark, path).collect()), key=repr)
+    # An empty text reads back as NULL, the one value CSV cannot tell apart.
+    expected = sorted((tuple(None if v == "" else v for v in r) for r in data), key=repr)
+    assert back == expected
