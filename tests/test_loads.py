@@ -111,3 +111,16 @@ def test_command_line_builds_fact_from_landed_files(spark, scratch_dir):
     assert main(["from-files", "--landing", f"{scratch_dir}/in", "--table", name,
                  "--date", "2021-09-01", "--location", f"{scratch_dir}/t"]) == 0
     assert spark.table(name).count() == len(golden.EXPECTED)
+
+
+def test_created_table_takes_appends_in_fact_order(spark, scratch_dir):
+    from orderflow.schemas import FACT_COLUMNS
+    from orderflow.sinks.tables import create_partitioned_table
+    name = _name()
+    create_partitioned_table(spark, name, f"{scratch_dir}/t")
+    assert spark.table(name).count() == 0
+    assert spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
+        "col_name = '# Partition Information'").count() == 1
+    out = loads.load_order_fact(spark, data_dir("sf0.001"), "2022-01-02", name)
+    assert out.columns == FACT_COLUMNS
+    assert out.count() == fact.order_fact(spark, data_dir("sf0.001")).count()

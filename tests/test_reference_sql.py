@@ -4,7 +4,9 @@ import pytest
 
 from compare import assert_same, duck, rows_of_duck, rows_of_spark
 from conftest import data_dir
-from orderflow.plans import approx, audit, customers, delivery, fact, ingest, loads, reviews, sales
+from orderflow.plans import (
+    approx, audit, customers, delivery, fact, graphs, ingest, loads, reviews, sales,
+)
 
 CASES = {
     "order_fact": (fact.order_fact, fact.ORDER_FACT_SQL),
@@ -69,6 +71,16 @@ CASES = {
     "export_fact_csv": (loads.export_fact_csv, loads.EXPORT_FACT_CSV_SQL),
     "load_fact_csv_strict": (loads.load_fact_csv_strict, fact.ORDER_FACT_SQL),
     "approx_heavy_sellers": (approx.approx_heavy_sellers, approx.APPROX_HEAVY_SELLERS_SQL),
+    "sum_item_price": (fact.sum_item_price, fact.SUM_ITEM_PRICE_SQL),
+    "count_items": (fact.count_items, fact.COUNT_ITEMS_SQL),
+    "sum_item_freight": (fact.sum_item_freight, fact.SUM_ITEM_FREIGHT_SQL),
+    "join_items_sellers": (fact.join_items_sellers, fact.JOIN_ITEMS_SELLERS_SQL),
+    "join_orders_reviews": (fact.join_orders_reviews, fact.JOIN_ORDERS_REVIEWS_SQL),
+    "join_orders_payments": (fact.join_orders_payments, fact.JOIN_ORDERS_PAYMENTS_SQL),
+    "project_dimensions": (fact.project_dimensions, fact.PROJECT_DIMENSIONS_SQL),
+    "basket_category_pairs": (graphs.basket_category_pairs, graphs.BASKET_CATEGORY_PAIRS_SQL),
+    "buyer_seller_components": (graphs.buyer_seller_components,
+                                graphs.BUYER_SELLER_COMPONENTS_SQL),
 }
 
 
