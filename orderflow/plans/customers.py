@@ -27,12 +27,15 @@ def _person_history(t: Tables) -> DataFrame:
     o = t.orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
         customer_rows(t, "customer_unique_id", "customer_state"), "customer_id")
     o = o.join(payments_per_order(t).select("order_id", "paid"), "order_id", "left")
-    return o.groupBy("customer_unique_id").agg(
+    history = o.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.min(ts_from_text("order_purchase_timestamp")).alias("first_purchase"),
         F.max(ts_from_text("order_purchase_timestamp")).alias("last_purchase"),
-        F.coalesce(F.sum("paid"), F.lit(0)).cast("double").alias("spent"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast("double").alias("spent"))
+    # States lived in count every customer row of the person, with orders or not.
+    states = t.customers.groupBy("customer_unique_id").agg(
         F.countDistinct("customer_state").alias("states"))
+    return history.join(states, "customer_unique_id")
 
 
 def customer_order_history(spark: SparkSession, source) -> DataFrame:
@@ -44,14 +47,18 @@ def customer_order_history(spark: SparkSession, source) -> DataFrame:
 
 CUSTOMER_ORDER_HISTORY_SQL = f"""
 WITH p AS (SELECT order_id, sum(CAST(payment_value AS DECIMAL(18,2))) AS paid
-           FROM order_payments GROUP BY order_id)
-SELECT customer_unique_id, count(*) AS orders,
-       min(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS first_purchase,
-       max(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS last_purchase,
-       CAST(coalesce(sum(p.paid), 0) AS DOUBLE) AS spent, count(*) > 1 AS repeat,
-       count(DISTINCT customer_state) AS states
-FROM {_PERSON_ORDERS_SQL} o LEFT JOIN p ON o.order_id = p.order_id
-GROUP BY customer_unique_id
+           FROM order_payments GROUP BY order_id),
+s AS (SELECT customer_unique_id, count(DISTINCT customer_state) AS states
+      FROM shop_customers GROUP BY 1),
+h AS (SELECT customer_unique_id, count(*) AS orders,
+             min(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS first_purchase,
+             max(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) AS last_purchase,
+             CAST(coalesce(sum(p.paid), 0) AS DOUBLE) AS spent
+      FROM {_PERSON_ORDERS_SQL} o LEFT JOIN p ON o.order_id = p.order_id
+      GROUP BY customer_unique_id)
+SELECT h.customer_unique_id, orders, first_purchase, last_purchase, spent, orders > 1 AS repeat,
+       s.states
+FROM h JOIN s ON h.customer_unique_id = s.customer_unique_id
 """
 
 

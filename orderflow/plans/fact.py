@@ -134,12 +134,35 @@ def fact_with_date_fill(spark: SparkSession, source, partition_date=None) -> Dat
                          for c in FACT_COLUMNS])
 
 
-def fact_by_purchase_date(spark: SparkSession, source) -> DataFrame:
+def build_fact_by_purchase_date(t: Tables) -> DataFrame:
     """Order fact whose partition date is each row's purchase date."""
-    fact = build_order_fact(Tables.of(spark, source))
+    fact = build_order_fact(t)
     return fact.withColumn("partition_date", F.col("order_purchase_timestamp")).select(*FACT_COLUMNS)
 
 
+def write_by_partition_date(fact: DataFrame, path: str) -> None:
+    """Write fact rows with one folder per partition_date.
+
+    Rows are range-partitioned on (partition_date, order_id) first: each task
+    holds a contiguous run of days, so it writes few files, and a very large
+    day (a sales spike) is spread over several tasks instead of one.
+    """
+    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (fact.repartitionByRange(n, "partition_date", "order_id")
+     .write.mode("overwrite").partitionBy("partition_date").parquet(path))
+
+
+def fact_by_purchase_date(spark: SparkSession, source, path: str | None = None) -> DataFrame:
+    """Write the fact partitioned by purchase day and return the rows read back.
+
+    Without ``path`` a fresh folder below the shared checkpoint folder is used.
+    """
+    from orderflow.session import work_path
+    out = path or work_path(spark, "fact_by_purchase_date")
+    write_by_partition_date(build_fact_by_purchase_date(Tables.of(spark, source)), out)
+    return spark.read.parquet(out).select(*FACT_COLUMNS)
+
+
 def required_column_report(spark: SparkSession, source, partition_date=None) -> DataFrame:
     """Per required fact column, how many fact rows lack a value."""
     return null_counts(build_order_fact(Tables.of(spark, source), partition_date),

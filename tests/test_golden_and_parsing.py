@@ -158,3 +158,11 @@ def test_read_landed_files_across_split_blocks(spark, scratch_dir):
     finally:
         spark.conf.set(key, previous)
     assert rows == [(i, line) for i, line in enumerate(body, start=1)]
+
+
+def test_purchase_date_partitions_are_written(spark, lines, scratch_dir):
+    import os
+    t = ingest.tables_from_lines(spark, lines)
+    fact.fact_by_purchase_date(spark, t, f"{scratch_dir}/by_day").count()
+    folders = sorted(d for d in os.listdir(f"{scratch_dir}/by_day") if d.startswith("partition_date="))
+    assert folders == ["partition_date=2018-01-02", "partition_date=2018-02-01"]
