@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import cast_money, epoch_seconds, month_of, ts_from_text
 from orderflow.operators.ranking import ntile_by_rank, rank_within_groups
-from orderflow.plans.common import customer_rows, items_per_order, payments_per_order
+from orderflow.plans.common import customer_rows, payments_per_order
 from orderflow.sources.tables import Tables
 
 _PERSON_ORDERS_SQL = """(SELECT o.*, c.customer_unique_id, c.customer_state

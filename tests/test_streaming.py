@@ -3,11 +3,8 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 import golden
-from orderflow.plans.ingest import ORDER_VERSION_COLUMNS
-from orderflow.sinks.latest import latest_per_key
 from orderflow.sources.lines import parse_lines
 from orderflow.streaming import extracts
 
