@@ -62,26 +62,30 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
     inc = inc.join(sizes, "group")
     weights = inc.groupBy("item").agg(F.sum(F.col("k") - 1).alias("w"),
                                       F.count(F.lit(1)).alias("groups"))
-    inc = inc.select("group", "item").checkpoint()
-    weights = weights.select("item", "w").checkpoint()
+    # Incidences and per-item state are hash-partitioned on the item and keep
+    # that partitioning through checkpoints, so an iteration shuffles twice:
+    # items to groups (group sums) and groups back to items (inflow).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    inc = inc.select("group", "item").repartition(parts, "item").checkpoint()
+    weights = weights.select("item", "w").repartition(parts, "item").checkpoint()
     n = weights.count()
     if n == 0:
         return spark.createDataFrame([], "item string, rank double")
     base = (1.0 - damping) / n
-    ranks = weights.select("item", F.lit(1.0 / n).alias("rank"))
     # Each iteration reads the previous ranks once, so a few iterations can be
     # chained lazily; the chain is checkpointed every ``checkpoint_every`` steps,
     # where convergence is also checked.
     checkpoint_every = 5
-    previous = ranks.checkpoint()
-    ranks = previous
+    ranks = weights.select("item", "w", F.lit(1.0 / n).alias("rank")).checkpoint()
+    previous = ranks
     for i in range(1, max_iterations + 1):
-        contrib = ranks.join(weights, "item").select("item", (F.col("rank") / F.col("w")).alias("c"))
+        contrib = ranks.select("item", (F.col("rank") / F.col("w")).alias("c"))
         per_group = inc.join(contrib, "item").withColumn(
             "s", F.sum("c").over(Window.partitionBy("group")))
         received = per_group.groupBy("item").agg(F.sum(F.col("s") - F.col("c")).alias("inflow"))
         ranks = weights.join(received, "item", "left").select(
-            "item", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+            "item", "w",
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
         if i % checkpoint_every == 0 or i == max_iterations:
             ranks = ranks.checkpoint()
             delta = (ranks.alias("a").join(previous.alias("b"), "item")
