@@ -166,3 +166,16 @@ def test_purchase_date_partitions_are_written(spark, lines, scratch_dir):
     fact.fact_by_purchase_date(spark, t, f"{scratch_dir}/by_day").count()
     folders = sorted(d for d in os.listdir(f"{scratch_dir}/by_day") if d.startswith("partition_date="))
     assert folders == ["partition_date=2018-01-02", "partition_date=2018-02-01"]
+
+
+def test_composite_key_round_trip(spark):
+    from orderflow.functions.columns import composite_key, split_key
+    rows = [("o1", "p1", "s1", "2018-01-06 11:00:00"), ("o2", None, "s2", "2018-01-06 18:00:00")]
+    df = spark.createDataFrame(rows, "order_id string, product_id string, seller_id string, "
+                                     "shipping_limit_date string")
+    names = df.columns
+    packed = df.select(composite_key(*names).alias("k"))
+    assert [r[0] for r in packed.collect()] == [
+        "o1,p1,s1,2018-01-06 11:00:00", "o2,,s2,2018-01-06 18:00:00"]
+    back = packed.select(*split_key(F.col("k"), names)).collect()
+    assert [tuple(r) for r in back] == rows
