@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
-# The date the reference's missing-date fill is meant to write.
+# The date a missing date is filled with when filling is asked for.
 DATE_SENTINEL = "2099-12-31"
 MONEY = "decimal(18,2)"
 

@@ -184,7 +184,7 @@ def fact_fanout_check(spark: SparkSession, source) -> DataFrame:
     groups = build_item_branch(t.items, t.sellers, t.products).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("groups"))
     cust_rows = t.customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_rows"))
-    # An order id is unique in shop_orders by contract, but a repeated order row
+    # An order id is unique in shop_orders, but a repeated order row
     # would still count each of its customer matches.
     order_customers = (t.orders.select("order_id", "customer_id")
                        .join(cust_rows, "customer_id")

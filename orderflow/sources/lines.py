@@ -3,7 +3,7 @@
 Each landed file arrives as rows (line_id, file_name, line_no, line, landed_at).
 Two dialects turn them into fields:
 
-* plain (the reference behaviour, the default): drop each file's header and
+* plain (the default): drop each file's header and
   empty lines, delete every double quote and apostrophe, cut at every comma.
   Every line is parsed on its own, so the work splits across tasks freely.
 * quoted (opt-in): standard CSV, where a quoted field may hold commas and line
