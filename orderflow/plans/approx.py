@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import month_of
 from orderflow.plans.common import customer_rows
 from orderflow.plans.delivery import _delivery_days
+from orderflow.session import checkpoint_dir
 from orderflow.sources.tables import Tables
 
 # HyperLogLog++ relative standard deviation: 1% keeps the count within 5%
@@ -49,11 +50,15 @@ def approx_heavy_sellers(spark: SparkSession, source, share: float = 0.01) -> Da
 
     Counts per seller are combined on the map side before the shuffle, so the
     largest seller costs one partial count per task; the result is exact, which
-    is within any error bound a sketch would allow. The row total is one scalar.
+    is within any error bound a sketch would allow. The per-seller counts are
+    checkpointed once, and the row total is summed from them, so the item
+    table is scanned once.
     """
     t = Tables.of(spark, source)
-    total = t.items.count()
-    counts = t.items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("items_est"))
+    checkpoint_dir(spark)
+    counts = (t.items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("items_est"))
+              .checkpoint(eager=True))
+    total = counts.agg(F.sum("items_est")).first()[0] or 0
     return counts.where(F.col("items_est") >= F.lit(share * total))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.graph import connected_components, incidence_pagerank
 from orderflow.plans.common import customer_rows
+from orderflow.session import checkpoint_dir
 from orderflow.sources.tables import Tables
 
 
@@ -69,6 +70,9 @@ def basket_category_pairs(spark: SparkSession, source) -> DataFrame:
             .join(t.products.select("product_id", "product_category_name"), "product_id")
             .where(F.col("product_category_name").isNotNull())
             .select("order_id", F.col("product_category_name").alias("category")).distinct())
+    # The baskets are read three times (basket count, shares, pairs): save them once.
+    checkpoint_dir(spark)
+    cats = cats.checkpoint(eager=True)
     baskets = cats.select("order_id").distinct().count()
     share = cats.groupBy("category").agg((F.count(F.lit(1)) / F.lit(baskets)).alias("share"))
     a, b = cats.alias("a"), cats.alias("b")

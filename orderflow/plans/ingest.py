@@ -205,16 +205,22 @@ def merge_landed(spark: SparkSession, lines: DataFrame, extract: str, columns: l
                  table_path: str, output_columns: list[str]) -> DataFrame:
     """Merge an extract's landed batches into a current table, one landing day at a time.
 
-    The list of landing days is the only thing brought to the driver.
+    The list of landing days is the only thing brought to the driver. Each
+    day's lines are selected with a range on ``landed_at``, which the Parquet
+    scan can use to skip row groups; a file's lines share one landing time, so
+    every file is parsed whole.
     """
-    versions = landed_versions(lines, extract, columns).where(F.col(columns[0]).isNotNull())
-    days = [r[0] for r in versions.select(F.to_date("landed_at").alias("d")).distinct()
+    days = [r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct()
             .orderBy("d").collect()]
     for day in days:
-        batch = versions.where(F.to_date("landed_at") == F.lit(day))
+        start = F.lit(str(day)).cast("timestamp")
+        day_lines = lines.where((F.col("landed_at") >= start)
+                                & (F.col("landed_at") < start + F.expr("INTERVAL 1 DAY")))
+        batch = landed_versions(day_lines, extract, columns).where(F.col(columns[0]).isNotNull())
         merge_latest_into(spark, batch, table_path, columns[0], VERSION)
     if not days:
-        return latest_per_key(versions, columns[0], VERSION).select(*output_columns)
+        empty = landed_versions(lines, extract, columns).where(F.col(columns[0]).isNotNull())
+        return latest_per_key(empty, columns[0], VERSION).select(*output_columns)
     return read_latest(spark, table_path).select(*output_columns)
 
 
