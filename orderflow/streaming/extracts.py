@@ -91,9 +91,10 @@ def start_daily_purchases(spark: SparkSession, landing_dir: str, state_dir: str,
                           files_per_batch: int = 4) -> StreamingQuery:
     """Maintain per purchase day the distinct orders and order lines seen so far.
 
-    Each micro-batch stores its (day, order_id, lines) rows under its batch id,
-    then recomputes the counts of the days it touched from all stored rows and
-    merges them into the day table; late lines simply update their day.
+    Each micro-batch stores its (day, order_id, lines) rows under its day and
+    batch id, then recomputes the counts of the days it touched from the stored
+    rows of those days and merges them into the day table; late lines simply
+    update their day.
     """
     pairs_dir, days_dir = f"{state_dir}/pairs", f"{state_dir}/days"
 
@@ -105,9 +106,11 @@ def start_daily_purchases(spark: SparkSession, landing_dir: str, state_dir: str,
                  .groupBy("purchase_day", "order_id").agg(F.count(F.lit(1)).alias("lines")))
         if pairs.isEmpty():
             return
-        _write_batch_partition(pairs, pairs_dir, batch_id, [])
+        # Stored by day, so recounting the touched days reads only their folders.
+        _write_batch_partition(pairs, pairs_dir, batch_id, ["purchase_day"])
         touched = pairs.select("purchase_day").distinct()
-        stored = s.read.parquet(pairs_dir)
+        stored = s.read.schema("order_id string, lines bigint, purchase_day string, "
+                               "batch_id int").parquet(pairs_dir)
         counts = (stored.join(touched, stored["purchase_day"].eqNullSafe(touched["purchase_day"]),
                               "left_semi")
                   .groupBy("purchase_day").agg(
