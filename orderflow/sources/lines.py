@@ -26,20 +26,30 @@ LINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "landed_at"]
 def read_landed_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Landed CSV files as lines: (line_id, file_name, line_no, line, landed_at).
 
-    Files are read as text and split across tasks by byte ranges. A line's
-    number is its position in the block the reader gave it, plus the lines of
-    the file's earlier blocks (a small table: one row per block), so large
-    files never pass through one task. Folders below ``path`` are searched
-    recursively. ``landed_at`` is the file's
+    Files are read as text and split across tasks by byte ranges; folders
+    below ``path`` are searched recursively. ``landed_at`` is the file's
     modification time; ``file_name`` is the path after ``root`` when given.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_path"),
+        "value", F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_mid"))
-    # Freeze the row numbering once so that retries cannot renumber lines.
+        F.col("_metadata.file_modification_time").alias("_mtime"))
+    return number_lines(raw, root)
+
+
+def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Number text lines within their files.
+
+    ``raw`` holds ``value`` and the file path, block start and modification
+    time of each line, in reading order. A line's number is its position in
+    the block the reader gave it, plus the lines of the file's earlier blocks
+    (a small table: one row per block), so large files never pass through one
+    task. The numbering is saved once so that task retries cannot renumber.
+    """
+    spark = raw.sparkSession
+    raw = raw.select(F.col("value").alias("line"), "_path", "_block",
+                     F.col("_mtime").alias("landed_at"),
+                     F.monotonically_increasing_id().alias("_mid"))
     checkpoint_dir(spark)
     raw = raw.checkpoint(eager=True)
     blocks = raw.groupBy("_path", "_block").agg(F.min("_mid").alias("_first"),

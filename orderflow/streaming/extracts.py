@@ -12,7 +12,7 @@ from orderflow.functions.columns import cast_money, day_of
 from orderflow.plans.ingest import ORDER_VERSION_COLUMNS, VERSION
 from orderflow.schemas import INPUT_COLUMNS
 from orderflow.sinks.latest import merge_latest_into, read_latest
-from orderflow.sources.lines import PARSED_COLUMNS, field, parse_lines
+from orderflow.sources.lines import PARSED_COLUMNS, field, number_lines, parse_lines
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -23,14 +23,45 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int = 4) -> DataFrame:
-    """A stream of landed lines; each landed file arrives whole in one micro-batch."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int = 4,
+                source_format: str = "parquet") -> DataFrame:
+    """A stream of landed files; each file arrives whole in one micro-batch.
+
+    ``parquet``: files of landed lines with the ``extract_lines`` columns.
+    ``text``: the landed CSV files themselves; their lines are numbered per
+    micro-batch (see ``lines_of_batch``).
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if source_format == "parquet":
+        return reader.schema(LINE_SCHEMA).parquet(landing_dir)
+    if source_format == "text":
+        return reader.text(landing_dir).select(
+            "value", F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_modification_time").alias("_mtime"))
+    raise ValueError(f"unknown source format {source_format!r}")
+
+
+def lines_of_batch(batch: DataFrame, landing_dir: str | None = None) -> DataFrame:
+    """A micro-batch as landed lines, numbering raw text lines when needed."""
+    if "value" in batch.columns:
+        return number_lines(batch, landing_dir)
+    return batch
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _glob_root(path: str) -> str:
+    """The folder part of a path before any glob character."""
+    head = path.split("*")[0].split("?")[0].split("[")[0]
+    return head if head == path else head.rsplit("/", 1)[0]
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool,
+         landing_dir: str | None = None) -> StreamingQuery:
+    root = _glob_root(landing_dir) if landing_dir else None
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(lines_of_batch(batch, root), batch_id)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
@@ -47,12 +78,12 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int,
 
 def start_extract_ingest(spark: SparkSession, landing_dir: str, output_dir: str,
                          checkpoint: str, available_now: bool = True,
-                         files_per_batch: int = 4) -> StreamingQuery:
+                         files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
     """Append each landed line, parsed, to the output folder of its extract."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(parse_lines(batch), output_dir, batch_id, ["extract"])
-    return _run(read_landed(spark, landing_dir, files_per_batch), handle, checkpoint,
-                available_now)
+    return _run(read_landed(spark, landing_dir, files_per_batch, source_format), handle,
+                checkpoint, available_now, landing_dir)
 
 
 def read_extract_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -71,13 +102,13 @@ def _order_versions(batch: DataFrame) -> DataFrame:
 
 def start_order_status_latest(spark: SparkSession, landing_dir: str, table_path: str,
                               checkpoint: str, available_now: bool = True,
-                              files_per_batch: int = 4) -> StreamingQuery:
+                              files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
     """Upsert each micro-batch's order versions into the current orders table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = _order_versions(batch)
         merge_latest_into(batch.sparkSession, versions, table_path, "order_id", VERSION)
-    return _run(read_landed(spark, landing_dir, files_per_batch), handle, checkpoint,
-                available_now)
+    return _run(read_landed(spark, landing_dir, files_per_batch, source_format), handle,
+                checkpoint, available_now, landing_dir)
 
 
 def read_order_status(spark: SparkSession, table_path: str) -> DataFrame:
@@ -88,7 +119,7 @@ def read_order_status(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_daily_purchases(spark: SparkSession, landing_dir: str, state_dir: str,
                           checkpoint: str, available_now: bool = True,
-                          files_per_batch: int = 4) -> StreamingQuery:
+                          files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
     """Maintain per purchase day the distinct orders and order lines seen so far.
 
     Each micro-batch stores its (day, order_id, lines) rows under its day and
@@ -119,8 +150,8 @@ def start_daily_purchases(spark: SparkSession, landing_dir: str, state_dir: str,
                   .withColumn("batch_id", F.lit(batch_id)))
         merge_latest_into(s, counts.withColumn("purchase_day", F.coalesce(
             "purchase_day", F.lit(""))), days_dir, "purchase_day", ["batch_id"], buckets=8)
-    return _run(read_landed(spark, landing_dir, files_per_batch), handle, checkpoint,
-                available_now)
+    return _run(read_landed(spark, landing_dir, files_per_batch, source_format), handle,
+                checkpoint, available_now, landing_dir)
 
 
 def read_daily_purchases(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -133,7 +164,7 @@ def read_daily_purchases(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def start_seller_item_totals(spark: SparkSession, landing_dir: str, state_dir: str,
                              checkpoint: str, available_now: bool = True,
-                             files_per_batch: int = 4) -> StreamingQuery:
+                             files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
     """Per-batch partial totals per seller, stored under the batch id.
 
     Running totals are the sum of the stored partials (one small row per seller
@@ -146,8 +177,8 @@ def start_seller_item_totals(spark: SparkSession, landing_dir: str, state_dir: s
         partial = items.groupBy(field(3).alias("seller_id")).agg(
             F.count(F.lit(1)).alias("items"), F.sum(cast_money(field(5))).alias("value"))
         _write_batch_partition(partial, state_dir, batch_id, [])
-    return _run(read_landed(spark, landing_dir, files_per_batch), handle, checkpoint,
-                available_now)
+    return _run(read_landed(spark, landing_dir, files_per_batch, source_format), handle,
+                checkpoint, available_now, landing_dir)
 
 
 def read_seller_item_totals(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -78,3 +78,25 @@ def test_seller_totals_and_daily_purchases(spark, scratch_dir, landed_batches):
     counts = {r[0]: (r[1], r[2]) for r in days.collect()}
     assert counts["2018-02-01"] == (1, 2)
     assert counts["2018-03-01"] == (5, 5)
+
+
+def test_ingest_from_landed_csv_text_files(spark, scratch_dir):
+    import os
+    files = {}
+    for _, name, no, line, _ in golden.landed_lines():
+        files.setdefault(name, []).append((no, line))
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    os.makedirs(landing)
+    names = sorted(files)
+    for step, chunk in enumerate([names[:3], names[3:]]):
+        for name in chunk:
+            tmp = f"{scratch_dir}/{os.path.basename(name)}.part"
+            with open(tmp, "w") as fh:
+                fh.write("\n".join(line for _, line in sorted(files[name])) + "\n")
+            os.rename(tmp, f"{landing}/{os.path.basename(name)}")
+        extracts.start_extract_ingest(spark, landing, out, ckpt, files_per_batch=2,
+                                      source_format="text").awaitTermination()
+    got = extracts.read_extract_outputs(spark, out).select("extract", "line_no", "fields")
+    lines = spark.createDataFrame(golden.landed_lines(), golden.LINE_SCHEMA)
+    expected = parse_lines(lines).select("extract", "line_no", "fields")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
