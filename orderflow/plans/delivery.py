@@ -240,3 +240,40 @@ d AS (SELECT order_id, {_day('order_estimated_delivery_date')} - {_day('order_de
 SELECT p.seller_state, count(*) AS orders, avg(abs(d.err)) AS mae_days, avg(d.err) AS bias_days
 FROM p JOIN d ON p.order_id = d.order_id GROUP BY p.seller_state
 """
+
+
+def seller_delivery_sla(spark: SparkSession, source) -> DataFrame:
+    """Per seller and purchase month: orders handed to the carrier after the shipping limit.
+
+    An order counts for a seller when it has a carrier date; its limit is the
+    latest shipping limit of that seller's items in the order. late_handover =
+    orders whose carrier date is after that limit; mean_hours_late is over those.
+    """
+    t = Tables.of(spark, source)
+    limits = t.items.groupBy("order_id", "seller_id").agg(
+        F.max(epoch_seconds("shipping_limit_date")).alias("limit_ts"))
+    o = t.orders.where(F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", month_of("order_purchase_timestamp").alias("month"),
+        epoch_seconds("order_delivered_carrier_date").alias("carrier_ts"))
+    late_hours = (F.col("carrier_ts") - F.col("limit_ts")) / 3600.0
+    j = limits.join(o, "order_id").withColumn("late", F.col("carrier_ts") > F.col("limit_ts"))
+    return j.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("late").alias("late_handover"),
+        (F.count_if("late") / F.count(F.lit(1))).alias("late_share"),
+        F.avg(F.when(F.col("late"), late_hours)).alias("mean_hours_late"))
+
+
+SELLER_DELIVERY_SLA_SQL = f"""
+WITH l AS (SELECT order_id, seller_id, max(epoch({_ts('shipping_limit_date')})) AS limit_ts
+           FROM order_items GROUP BY 1, 2),
+o AS (SELECT order_id, substr(order_purchase_timestamp, 1, 7) AS month,
+             epoch({_ts('order_delivered_carrier_date')}) AS carrier_ts
+      FROM shop_orders WHERE order_delivered_carrier_date IS NOT NULL)
+SELECT l.seller_id, o.month, count(*) AS orders,
+       count(*) FILTER (WHERE o.carrier_ts > l.limit_ts) AS late_handover,
+       count(*) FILTER (WHERE o.carrier_ts > l.limit_ts) / count(*) AS late_share,
+       avg(CASE WHEN o.carrier_ts > l.limit_ts THEN (o.carrier_ts - l.limit_ts) / 3600.0 END)
+         AS mean_hours_late
+FROM l JOIN o ON l.order_id = o.order_id GROUP BY 1, 2
+"""
