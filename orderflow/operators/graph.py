@@ -15,30 +15,53 @@ from pyspark.sql import functions as F
 from orderflow.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``node``, ``component`` (smallest node id of its component) for an undirected graph.
 
-    Minimum-label propagation: every node repeatedly takes the smallest label
-    among itself and its neighbours until no label changes.
+    Alternates the large-star and small-star steps of Kiveris et al. (2014),
+    which turn every component into a star around its smallest node in a
+    number of rounds logarithmic in its size, however long its paths are.
+    Each step is one grouped minimum per node and one join; the edge set is
+    checkpointed after every round.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    both = (edges.select(F.col("src"), F.col("dst"))
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = (both.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_iterations):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
+    e = _undirected(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
+    nodes = e.select(F.col("u").alias("node")).distinct().checkpoint()
+    for _ in range(max_rounds):
+        after = _small_star(_large_star(e)).checkpoint()
+        changed = (after.exceptAll(e).limit(1).count() + e.exceptAll(after).limit(1).count())
+        e = after
         if changed == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    smallest = e.groupBy("u").agg(F.min("v").alias("m"))
+    return (nodes.join(smallest, nodes["node"] == smallest["u"], "left")
+            .select("node", F.least(F.col("node"), F.coalesce("m", F.col("node")))
+                    .alias("component")))
+
+
+def _undirected(e: DataFrame) -> DataFrame:
+    """Both directions of every edge, without self loops or repeats."""
+    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest of the node's neighbourhood."""
+    low = e.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    linked = (e.where(F.col("v") > F.col("u")).join(low, "u")
+              .select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return _undirected(linked)
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = e.where(F.col("v") < F.col("u"))
+    low = down.groupBy("u").agg(F.min("v").alias("m"))
+    # Every edge appears here from its larger end, so no edge is lost.
+    linked = (down.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+              .unionByName(low.select("u", F.col("m").alias("v"))))
+    return _undirected(linked)
 
 
 def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,

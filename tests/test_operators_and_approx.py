@@ -150,3 +150,15 @@ def test_copurchase_rank_matches_dense_power_iteration(spark):
     assert len(m) == len(got) == n
     assert ((m["rank"] - m.r).abs() / m.r).max() < 1e-4
     assert (m.neighbours == m.nb).all()
+
+
+def test_components_on_a_long_path_and_separate_pieces(spark):
+    from orderflow.operators.graph import connected_components
+    # A 200-node path (diameter 199), a triangle and a lone edge.
+    edges = [(f"p{i:03d}", f"p{i + 1:03d}") for i in range(199)]
+    edges += [("t1", "t2"), ("t2", "t3"), ("t3", "t1"), ("z9", "z1")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    expected = {f"p{i:03d}": "p000" for i in range(200)}
+    expected.update({"t1": "t1", "t2": "t1", "t3": "t1", "z1": "z1", "z9": "z1"})
+    assert got == expected
