@@ -156,7 +156,7 @@ def validate_extract_lines(lines: DataFrame, quarantine_path: str | None = None)
          .write.mode("overwrite").parquet(quarantine_path))
     return classified.groupBy("file_name").agg(
         F.any_value("extract").alias("extract"),
-        F.max("landed_at").alias("landed_at"),
+        F.max("landed_at").cast("timestamp").alias("landed_at"),
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("kind") == "blank").alias("blank_lines"),
         F.count_if(F.col("kind").isin("bad", "good")).alias("data_lines"),
@@ -219,9 +219,15 @@ def merge_landed(spark: SparkSession, lines: DataFrame, extract: str, columns: l
         batch = landed_versions(day_lines, extract, columns).where(F.col(columns[0]).isNotNull())
         merge_latest_into(spark, batch, table_path, columns[0], VERSION)
     if not days:
-        empty = landed_versions(lines, extract, columns).where(F.col(columns[0]).isNotNull())
-        return latest_per_key(empty, columns[0], VERSION).select(*output_columns)
-    return read_latest(spark, table_path).select(*output_columns)
+        current = latest_per_key(
+            landed_versions(lines, extract, columns).where(F.col(columns[0]).isNotNull()),
+            columns[0], VERSION)
+    else:
+        current = read_latest(spark, table_path)
+    # Landing times are kept as read while ordering versions; the output gives
+    # them as session-zone timestamps.
+    return current.withColumn("landed_at", F.col("landed_at").cast("timestamp")).select(
+        *output_columns)
 
 
 def order_updates_merge(spark: SparkSession, source, table_path: str | None = None) -> DataFrame:

@@ -112,7 +112,9 @@ def start_order_status_latest(spark: SparkSession, landing_dir: str, table_path:
 
 
 def read_order_status(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path).select(*ORDER_VERSION_COLUMNS)
+    current = read_latest(spark, table_path)
+    return current.withColumn("landed_at", F.col("landed_at").cast("timestamp")).select(
+        *ORDER_VERSION_COLUMNS)
 
 
 # --- distinct orders per purchase day --------------------------------------------
