@@ -13,7 +13,9 @@ def cogroup_by_key(sides: dict[str, DataFrame], key: str) -> DataFrame:
     Each side is grouped on its own (partial aggregation before the shuffle),
     then the groups are full-outer joined on the key; an absent side is an
     empty array. Rows are collected as structs so that NULL values survive.
-    Arrays are sorted so the result does not depend on arrival order.
+    Arrays are sorted so the result does not depend on arrival order. A key's
+    rows end up in one array, so use it where groups are bounded (an order's
+    payments or reviews); joins that only need matching rows use ``inner_join``.
     """
     out = None
     for tag, df in sides.items():

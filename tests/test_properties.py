@@ -128,3 +128,16 @@ def test_csv_export_then_strict_load_round_trips(spark, rows):
     # An empty text reads back as NULL, the one value CSV cannot tell apart.
     expected = sorted((tuple(None if v == "" else v for v in r) for r in data), key=repr)
     assert back == expected
+
+
+def test_top_k_plans_a_partial_group_limit(spark):
+    from orderflow.plans import sales
+    df = sales.top_sellers_per_state(spark, data_dir("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_rollup_aggregates_partially_before_the_shuffle(spark):
+    df = fact.item_rollup(spark, data_dir("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan and "partial_sum" in plan
