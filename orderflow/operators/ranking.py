@@ -24,6 +24,14 @@ def _order_exprs(order_cols: list["str | Column"]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_cols]
 
 
+def _range_partition(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``keys``; without a count adaptive execution may merge
+    neighbouring ranges, which keeps them in order."""
+    if partitions:
+        return df.repartitionByRange(partitions, *keys)
+    return df.repartitionByRange(*keys)
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     conds = [left[c].eqNullSafe(right[c]) for c in cols]
     return reduce(lambda a, b: a & b, conds)
@@ -40,8 +48,7 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order_cols: list["s
     """
     order = _order_exprs(order_cols)
     keys = [F.col(c) for c in group_cols] + order
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    placed = (_range_partition(df, keys, partitions).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id()))
     placed = (placed.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOCAL_BITS)))
@@ -118,9 +125,8 @@ def prefix_sum_within_groups(df: DataFrame, group_cols: list[str], order_cols: l
     added as an offset. ``inclusive=False`` sums only the earlier rows.
     """
     keys = [F.col(c) for c in group_cols + order_cols]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(df.sparkSession)
-    placed = (df.repartitionByRange(n, *keys)
+    placed = (_range_partition(df, keys, partitions)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     piece = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)

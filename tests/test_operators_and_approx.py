@@ -13,11 +13,14 @@ from orderflow.operators.ranking import exact_median, ntile_by_rank, rank_within
 from orderflow.plans import approx, delivery, graphs
 
 
-def test_rank_within_skewed_groups(spark):
-    # One hot group holds most rows; ranks must still be exact.
+@pytest.mark.parametrize("parts", [None, 7])
+def test_rank_within_skewed_groups(spark, parts):
+    # One hot group holds most rows; ranks must still be exact, also when the
+    # hot group is cut into several range partitions.
     rows = [("hot" if i % 10 else f"g{i % 7}", i % 13, f"k{i:05d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, v int, k string").repartition(5)
-    got = rank_within_groups(df, ["g"], [F.col("v").desc(), "k"], "r", "n").toPandas()
+    got = rank_within_groups(df, ["g"], [F.col("v").desc(), "k"], "r", "n",
+                             partitions=parts).toPandas()
     exp = pd.DataFrame(rows, columns=["g", "v", "k"]).sort_values(
         ["g", "v", "k"], ascending=[True, False, True])
     exp["r"] = exp.groupby("g").cumcount() + 1
@@ -26,6 +29,19 @@ def test_rank_within_skewed_groups(spark):
     assert (got.groupby("g").n.first() == exp.groupby("g").size()).all()
 
 
+@pytest.mark.parametrize("parts", [None, 6])
+def test_prefix_sums_across_pieces(spark, parts):
+    from orderflow.operators.ranking import prefix_sum_within_groups
+    rows = [("big" if i % 5 else "small", i, i % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, pos int, x int")
+    got = prefix_sum_within_groups(df, ["g"], ["pos"], "x", "before",
+                                   partitions=parts).toPandas()
+    exp = pd.DataFrame(rows, columns=["g", "pos", "x"]).sort_values(["g", "pos"])
+    exp["before"] = exp.groupby("g").x.cumsum() - exp.x
+    m = got.merge(exp, on=["g", "pos"])
+    assert len(m) == len(rows) and (m.before_x == m.before_y).all()
+
+
 @pytest.mark.parametrize("n", [1, 4, 5, 7, 23])
 def test_ntile_sizes(spark, n):
     df = spark.range(1, n + 1).select(F.col("id").alias("r"), F.lit(n).alias("n"))
