@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import nullif_empty, split_fields, strip_quotes
 from orderflow.operators.ranking import prefix_sum_within_groups
-from orderflow.session import checkpoint_dir
 
 PARSED_COLUMNS = ["line_id", "file_name", "extract", "line_no", "n_fields", "fields"]
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "landed_at"]
@@ -41,17 +40,16 @@ def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
     """Number text lines within their files.
 
     ``raw`` holds ``value`` and the file path, block start and modification
-    time of each line, in reading order. A line's number is its position in
-    the block the reader gave it, plus the lines of the file's earlier blocks
-    (a small table: one row per block), so large files never pass through one
-    task. The numbering is saved once so that task retries cannot renumber.
+    time of each line, straight from a file scan. A line's number is its
+    position in the block the reader gave it, plus the lines of the file's
+    earlier blocks (a small table: one row per block), so large files never
+    pass through one task. A scan of unchanged files yields the same splits in
+    the same order every time, so the two uses of the scan (block sizes and
+    the lines themselves) and any task retry agree on every number.
     """
-    spark = raw.sparkSession
     raw = raw.select(F.col("value").alias("line"), "_path", "_block",
                      F.col("_mtime").alias("landed_at"),
                      F.monotonically_increasing_id().alias("_mid"))
-    checkpoint_dir(spark)
-    raw = raw.checkpoint(eager=True)
     blocks = raw.groupBy("_path", "_block").agg(F.min("_mid").alias("_first"),
                                                 F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
