@@ -141,3 +141,34 @@ def test_rollup_aggregates_partially_before_the_shuffle(spark):
     df = fact.item_rollup(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_hot_seller_join_is_split(spark):
+    from orderflow.sources.tables import Tables
+    confs = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+             "spark.sql.shuffle.partitions": "16"}
+    previous = {k: spark.conf.get(k, None) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        t = Tables(spark, data_dir("sf0.1"))
+        hot = t.items.select("seller_id").first()[0]
+        # Made-up skew: about a third of all item rows moved to one seller.
+        skewed = t.items.withColumn("seller_id", F.when(
+            F.xxhash64("order_id", "order_item_id") % 3 == 0, F.lit(hot))
+            .otherwise(F.col("seller_id")))
+        df = fact.build_order_fact(t.with_frames(order_items=skewed))
+        rows = df.count()
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert rows > 0
+    assert "SortMergeJoin(skew=true)" in plan
