@@ -14,9 +14,18 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def ensure_database(spark: SparkSession, name: str,
+                    comment: str = "marketplace order facts") -> None:
+    """Create the database of a ``database.table`` name when it is missing."""
+    if "." in name:
+        database = name.rsplit(".", 1)[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT '{comment}'")
+
+
 def create_partitioned_table(spark: SparkSession, name: str, location: str | None = None,
                              comment: str = "order fact, one partition per batch date") -> None:
     """Create an empty Parquet table of the fact, partitioned by partition_date."""
+    ensure_database(spark, name)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({fact_ddl()}) USING parquet "
               f"PARTITIONED BY (partition_date) COMMENT '{comment}'{where}")
@@ -29,6 +38,7 @@ def append_table(df: DataFrame, name: str, location: str | None = None) -> None:
     value check), no file is committed and a table that did not exist is not
     created.
     """
+    ensure_database(df.sparkSession, name)
     writer = (df.select(*FACT_COLUMNS).write.mode("append").format("parquet")
               .partitionBy("partition_date"))
     if location and not table_exists(df.sparkSession, name):

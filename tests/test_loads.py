@@ -33,7 +33,7 @@ def test_failed_append_leaves_table_unchanged(spark, scratch_dir):
 
 
 def test_plain_rerun_appends_again(spark, scratch_dir):
-    name = _name()
+    name = f"facts_{uuid.uuid4().hex[:6]}.{_name()}"
     one = loads.load_order_fact(spark, data_dir("sf0.001"), "2022-01-02", name,
                                 f"{scratch_dir}/t").count()
     two = loads.load_order_fact(spark, data_dir("sf0.001"), "2022-01-02", name).count()
