@@ -74,8 +74,8 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
     sum over its groups of S(g) - c(v), so each iteration costs one pass over
     the incidence rows instead of one over all linked pairs.
     Iteration stops when no rank moved by more than ``tolerance`` (relative)
-    over the last five iterations; with the 0.85 contraction per step the
-    remaining error is then about twice that.
+    over the last three iterations; with the 0.85 contraction per step the
+    remaining error is then a small multiple of that.
     Returns ``item``, ``rank`` for items with at least one link.
     """
     spark = incidence.sparkSession
@@ -98,7 +98,7 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
     # Each iteration reads the previous ranks once, so a few iterations can be
     # chained lazily; the chain is checkpointed every ``checkpoint_every`` steps,
     # where convergence is also checked.
-    checkpoint_every = 5
+    checkpoint_every = 3
     ranks = weights.select("item", "w", F.lit(1.0 / n).alias("rank")).checkpoint()
     previous = ranks
     for i in range(1, max_iterations + 1):
