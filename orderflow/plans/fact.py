@@ -149,7 +149,7 @@ def write_by_partition_date(fact: DataFrame, path: str) -> None:
     """
     n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (fact.repartitionByRange(n, "partition_date", "order_id")
-     .write.mode("overwrite").partitionBy("partition_date").parquet(path))
+     .write.mode("errorifexists").partitionBy("partition_date").parquet(path))
 
 
 def fact_by_purchase_date(spark: SparkSession, source, path: str | None = None) -> DataFrame:

@@ -97,7 +97,7 @@ def stage_marked_lines(spark: SparkSession, lines: DataFrame, path: str) -> Data
     marked = with_fields(mark_headers(lines)).select(
         "extract", "file_name", "line_no",
         (~F.col("is_header") & (F.col("line") != "")).alias("is_data"), "fields", "n_fields")
-    marked.write.mode("overwrite").partitionBy("extract").parquet(path)
+    marked.write.mode("errorifexists").partitionBy("extract").parquet(path)
     return spark.read.schema(marked.schema).parquet(path)
 
 
@@ -105,7 +105,7 @@ def stage_quoted_records(spark: SparkSession, lines: DataFrame, path: str) -> Da
     """Quote-aware records of every landed file, stored partitioned by extract."""
     records = parse_quoted(lines).select(
         "extract", "file_name", "line_no", F.lit(True).alias("is_data"), "fields", "n_fields")
-    records.write.mode("overwrite").partitionBy("extract").parquet(path)
+    records.write.mode("errorifexists").partitionBy("extract").parquet(path)
     return spark.read.schema(records.schema).parquet(path)
 
 
@@ -153,7 +153,7 @@ def validate_extract_lines(lines: DataFrame, quarantine_path: str | None = None)
         .when(F.col("n_fields") != F.col("header_fields"), "bad").otherwise("good"))
     if quarantine_path:
         (classified.where(F.col("kind") == "bad").select("file_name", "line_no", "line")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode("errorifexists").parquet(quarantine_path))
     return classified.groupBy("file_name").agg(
         F.any_value("extract").alias("extract"),
         F.max("landed_at").cast("timestamp").alias("landed_at"),

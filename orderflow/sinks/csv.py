@@ -26,10 +26,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     The single text column is named after the header, so Spark's CSV writer
     puts that header at the top of every file. The writer's separator is a
     control character that never occurs in the text, and quoting and trimming
-    are off, so each line is written exactly as built.
+    are off, so each line is written exactly as built. ``path`` must not exist
+    yet; nothing already there is replaced.
     """
     lines = fact_as_text(df).withColumnRenamed("line", FACT_HEADER)
-    (lines.write.mode("overwrite")
+    (lines.write.mode("errorifexists")
      .option("header", True).option("sep", "\u0001").option("quote", "")
      .option("quoteAll", False).option("escapeQuotes", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -4,6 +4,8 @@ The table is stored as Parquet partitioned by a hash bucket of the key. A merge
 reads only the buckets its batch touches, keeps the greatest version per key
 with a grouped ``max_by`` (combined on the map side, so a hot key never moves
 whole), and replaces just those buckets. Re-applying a batch changes nothing.
+The folder belongs to the table: a merge replaces bucket files that earlier
+merges of the same table wrote, and nothing else.
 """
 
 from __future__ import annotations
