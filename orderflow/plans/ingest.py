@@ -55,7 +55,7 @@ def _strict(value: Column, kind: str) -> Column:
 
 
 def typed_extract(marked: DataFrame, table: str) -> DataFrame:
-    """One typed input table from landed lines marked with ``is_header`` and fields.
+    """One typed input table from parsed landed lines (``extract``, ``is_data``, ``fields``).
 
     A kept line that lacks a used field, or holds an unparsable number, fails
     the job. The check sits on the key column, which every later step reads,
