@@ -124,3 +124,17 @@ def test_created_table_takes_appends_in_fact_order(spark, scratch_dir):
     out = loads.load_order_fact(spark, data_dir("sf0.001"), "2022-01-02", name)
     assert out.columns == FACT_COLUMNS
     assert out.count() == fact.order_fact(spark, data_dir("sf0.001")).count()
+
+
+def test_command_line_reload_and_export(spark, scratch_dir):
+    from orderflow.__main__ import main
+    folder = data_dir("sf0.001")
+    name = _name()
+    for _ in range(2):
+        assert main(["reload", "--tables", folder, "--table", name, "--date", "2022-01-02",
+                     "--location", f"{scratch_dir}/t"]) == 0
+    n = fact.order_fact(spark, folder).count()
+    assert spark.table(name).count() == n
+    assert main(["export", "--tables", folder, "--out", f"{scratch_dir}/csv",
+                 "--date", "2022-01-02"]) == 0
+    assert spark.read.text(f"{scratch_dir}/csv").count() > n
