@@ -129,3 +129,33 @@ def double_text(c: "str | Column") -> Column:
 def format_csv_line(cols: "list[str | Column]") -> Column:
     """Join values as text with commas, without quoting; NULL is an empty field."""
     return F.array_join(F.array(*[_col(c) for c in cols]), ",", "")
+
+
+def _accent_table() -> tuple[str, str]:
+    """Accented Latin letters (U+00C0..U+024F) and their base letters.
+
+    Built by rule: a letter whose canonical decomposition starts with an ASCII
+    letter maps to that letter.
+    """
+    import unicodedata
+    src, dst = [], []
+    for code in range(0x00C0, 0x0250):
+        ch = chr(code)
+        base = unicodedata.normalize("NFD", ch)[0]
+        if base != ch and base.isascii() and base.isalpha():
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+_ACCENTED, _PLAIN = _accent_table()
+
+
+def strip_accents(c: "str | Column") -> Column:
+    """Replace accented Latin letters by their base letters (``são`` -> ``sao``)."""
+    return F.translate(_col(c), _ACCENTED, _PLAIN)
+
+
+def name_key(c: "str | Column") -> Column:
+    """A comparison key for place names: trimmed, lower case, accents removed."""
+    return strip_accents(F.lower(F.trim(_col(c))))

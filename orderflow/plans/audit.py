@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import cast_money, truncate_date
+from orderflow.functions.columns import cast_money, name_key, truncate_date
 from orderflow.plans.common import customer_rows, items_per_order, payments_per_order, scored_valid_reviews
 from orderflow.plans.fact import select_valid_reviews
 from orderflow.schemas import INPUT_COLUMNS
@@ -143,3 +143,35 @@ FROM shop_orders o LEFT JOIN c ON o.customer_id = c.customer_id
 LEFT JOIN i ON o.order_id = i.order_id LEFT JOIN p ON o.order_id = p.order_id
 LEFT JOIN r ON o.order_id = r.order_id
 """
+
+
+def city_spelling_variants(spark: SparkSession, source) -> DataFrame:
+    """Customer city spellings that name the same place.
+
+    Cities are compared by a key (trimmed, lower case, accents removed) within
+    their state. One row per state and key: how many raw spellings and
+    customer rows it has, and the most common spelling (ties: smallest text),
+    a candidate for the cleaned name.
+    """
+    t = Tables.of(spark, source)
+    c = t.customers.select("customer_state", "customer_city",
+                           name_key("customer_city").alias("city_key"))
+    spellings = c.groupBy("customer_state", "city_key", "customer_city").agg(
+        F.count(F.lit(1)).alias("n"))
+    return spellings.groupBy("customer_state", "city_key").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("n").cast("bigint").alias("customers"),
+        F.min_by("customer_city", F.struct(-F.col("n"), F.col("customer_city"))).alias(
+            "canonical"))
+
+
+CITY_SPELLING_VARIANTS_SQL = """
+WITH s AS (SELECT customer_state, strip_accents(lower(trim(customer_city))) AS city_key,
+                  customer_city, count(*) AS n
+           FROM shop_customers GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_state, city_key
+                                   ORDER BY n DESC, customer_city) AS rn FROM s)
+SELECT customer_state, city_key, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS customers,
+       max(CASE WHEN rn = 1 THEN customer_city END) AS canonical
+FROM r GROUP BY 1, 2
+"""

@@ -179,3 +179,11 @@ def test_composite_key_round_trip(spark):
         "o1,p1,s1,2018-01-06 11:00:00", "o2,,s2,2018-01-06 18:00:00"]
     back = packed.select(*split_key(F.col("k"), names)).collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_name_key_folds_case_spaces_and_accents(spark):
+    from orderflow.functions.columns import name_key
+    names = ["  São Paulo ", "SAO PAULO", "sao paulo", "Açaí", "Ñandú", "Øster"]
+    df = spark.createDataFrame([(n,) for n in names], "c string")
+    got = [r[0] for r in df.select(name_key("c")).collect()]
+    assert got == ["sao paulo", "sao paulo", "sao paulo", "acai", "nandu", "øster"]

@@ -72,6 +72,7 @@ CASES = {
     "load_fact_csv_strict": (loads.load_fact_csv_strict, fact.ORDER_FACT_SQL),
     "approx_heavy_sellers": (approx.approx_heavy_sellers, approx.APPROX_HEAVY_SELLERS_SQL),
     "seller_delivery_sla": (delivery.seller_delivery_sla, delivery.SELLER_DELIVERY_SLA_SQL),
+    "city_spelling_variants": (audit.city_spelling_variants, audit.CITY_SPELLING_VARIANTS_SQL),
     "sum_item_price": (fact.sum_item_price, fact.SUM_ITEM_PRICE_SQL),
     "count_items": (fact.count_items, fact.COUNT_ITEMS_SQL),
     "sum_item_freight": (fact.sum_item_freight, fact.SUM_ITEM_FREIGHT_SQL),
