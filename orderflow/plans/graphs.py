@@ -25,6 +25,8 @@ def buyer_seller_components(spark: SparkSession, source) -> DataFrame:
     return comp.join(sizes, "component").select("node", "component", "size")
 
 
+# Minimum-label propagation as a keyed recursive query: each round lowers the
+# label of nodes that have a neighbour with a smaller label, until none changes.
 BUYER_SELLER_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (
   SELECT DISTINCT 'c:' || c.customer_unique_id AS a, 's:' || i.seller_id AS b
@@ -33,12 +35,15 @@ WITH RECURSIVE e AS (
     ON o.customer_id = c.customer_id
   WHERE i.seller_id IS NOT NULL),
 u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
-r(node, reach) AS (
-  SELECT a, a FROM u
+cc(node, comp) USING KEY (node) AS (
+  SELECT a, min(least(a, b)) FROM u GROUP BY a
   UNION
-  SELECT r.node, u.b FROM r JOIN u ON r.reach = u.a),
-c AS (SELECT node, min(reach) AS component FROM r GROUP BY node)
-SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM c
+  SELECT u.a, min(cc.comp)
+  FROM cc JOIN u ON cc.node = u.b
+  JOIN recurring.cc AS cur ON cur.node = u.a
+  GROUP BY u.a, cur.comp
+  HAVING min(cc.comp) < cur.comp)
+SELECT node, comp AS component, count(*) OVER (PARTITION BY comp) AS size FROM cc
 """
 
 
