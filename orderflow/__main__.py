@@ -4,6 +4,12 @@
     python -m orderflow reload  --tables DIR --table NAME [--date YYYY-MM-DD] [--location PATH]
     python -m orderflow export  --tables DIR --out PATH [--date YYYY-MM-DD]
     python -m orderflow from-files --landing PATH --table NAME [--date ...] [--dialect plain|quoted]
+    python -m orderflow stream JOB --landing PATH --out PATH --checkpoint PATH
+                               [--format text|parquet] [--once]
+
+``stream`` runs one of the streaming jobs (ingest, order-status, daily-purchases,
+seller-totals) over a landing folder; ``--once`` processes what has landed and
+stops, otherwise it keeps running with a 30-second trigger.
 
 ``--tables`` is a folder with ``<table>.parquet`` per input table; ``--landing``
 is a folder of landed CSV extract files. The session comes from
@@ -20,6 +26,14 @@ from orderflow.schemas import REQUIRED_FACT_COLUMNS
 from orderflow.session import build_session
 from orderflow.sinks.tables import append_table
 from orderflow.sources.lines import read_landed_files
+from orderflow.streaming import extracts
+
+STREAM_JOBS = {
+    "ingest": extracts.start_extract_ingest,
+    "order-status": extracts.start_order_status_latest,
+    "daily-purchases": extracts.start_daily_purchases,
+    "seller-totals": extracts.start_seller_item_totals,
+}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -41,6 +55,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--date")
     p.add_argument("--location")
     p.add_argument("--dialect", default="plain", choices=["plain", "quoted"])
+    p = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    p.add_argument("job", choices=sorted(STREAM_JOBS))
+    p.add_argument("--landing", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--format", default="text", choices=["text", "parquet"])
+    p.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -53,6 +74,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "export":
         loads.export_fact_csv(spark, args.tables, args.out, args.date)
         print(f"fact written to {args.out}")
+    elif args.command == "stream":
+        query = STREAM_JOBS[args.job](spark, args.landing, args.out, args.checkpoint,
+                                      available_now=args.once, source_format=args.format)
+        query.awaitTermination()
+        print(f"stream {args.job} stopped")
     else:
         lines = read_landed_files(spark, args.landing, root=args.landing)
         fact = ingest.order_fact_from_lines(spark, {"extract_lines": lines}, args.date,

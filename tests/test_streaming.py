@@ -100,3 +100,24 @@ def test_ingest_from_landed_csv_text_files(spark, scratch_dir):
     lines = spark.createDataFrame(golden.landed_lines(), golden.LINE_SCHEMA)
     expected = parse_lines(lines).select("extract", "line_no", "fields")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_command_line_stream_once(spark, scratch_dir):
+    import os
+
+    from orderflow.__main__ import main
+    files = {}
+    for _, name, no, line, _ in golden.landed_lines():
+        files.setdefault(name, []).append((no, line))
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    for name, rows in files.items():
+        with open(f"{landing}/{os.path.basename(name)}", "w") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    args = ["stream", "seller-totals", "--landing", landing, "--out", f"{scratch_dir}/out",
+            "--checkpoint", f"{scratch_dir}/ckpt", "--once"]
+    assert main(args) == 0
+    assert main(args) == 0  # a restart with nothing new changes nothing
+    totals = {r[0]: (r[1], r[2]) for r in
+              extracts.read_seller_item_totals(spark, f"{scratch_dir}/out").collect()}
+    assert totals["s1"] == (8, 79.3)
