@@ -118,3 +118,47 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
             if delta is None or delta < tolerance:
                 break
     return ranks.select("item", "rank")
+
+
+def distinct_neighbour_counts(incidence: DataFrame, large_group: int = 64) -> DataFrame:
+    """``item``, ``neighbours``: how many other items share at least one group with it.
+
+    Pairs are listed only inside small groups (at most ``large_group`` items,
+    so at most that squared per group). A large group contributes its size
+    without listing pairs: an item in one large group gets that group's other
+    items as a count; pairs from small groups already covered by a large group
+    of the item are not counted twice. Only items in two or more large groups
+    list the members of those groups to take their union.
+    """
+    inc = incidence.select("group", "item").distinct()
+    sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
+    inc = inc.join(sizes, "group")
+    small = inc.where(F.col("k") <= large_group).select("group", "item")
+    large = inc.where(F.col("k") > large_group).select("group", "item", "k")
+
+    a, b = small.alias("a"), small.alias("b")
+    small_pairs = (a.join(b, F.col("a.group") == F.col("b.group"))
+                   .where(F.col("a.item") != F.col("b.item"))
+                   .select(F.col("a.item").alias("v"), F.col("b.item").alias("u")).distinct())
+    in_large_v = large.select(F.col("group").alias("g"), F.col("item").alias("v"))
+    in_large_u = large.select(F.col("group").alias("g"), F.col("item").alias("u"))
+    covered = (small_pairs.join(in_large_v, "v").join(in_large_u, ["g", "u"])
+               .select("v", "u").distinct())
+    only_small = (small_pairs.join(covered, ["v", "u"], "left_anti")
+                  .groupBy("v").agg(F.count(F.lit(1)).alias("n_small")))
+
+    per_item = large.groupBy("item").agg(F.count(F.lit(1)).alias("n_large"),
+                                        F.max("k").alias("k_one"))
+    single = per_item.where(F.col("n_large") == 1).select(
+        F.col("item").alias("v"), (F.col("k_one") - 1).alias("n_big"))
+    multi_items = per_item.where(F.col("n_large") >= 2).select(F.col("item").alias("v"))
+    multi = (in_large_v.join(multi_items, "v").join(in_large_u, "g")
+             .where(F.col("u") != F.col("v")).select("v", "u").distinct()
+             .groupBy("v").agg(F.count(F.lit(1)).alias("n_big")))
+    big = single.unionByName(multi)
+
+    items = inc.select(F.col("item").alias("v")).distinct()
+    return (items.join(only_small, "v", "left").join(big, "v", "left")
+            .select(F.col("v").alias("item"),
+                    (F.coalesce("n_small", F.lit(0)) + F.coalesce("n_big", F.lit(0)))
+                    .cast("bigint").alias("neighbours")))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.graph import connected_components, incidence_pagerank
+from orderflow.operators.graph import (
+    connected_components, distinct_neighbour_counts, incidence_pagerank,
+)
 from orderflow.plans.common import customer_rows
 from orderflow.session import checkpoint_dir
 from orderflow.sources.tables import Tables
@@ -53,13 +55,7 @@ def product_copurchase_rank(spark: SparkSession, source) -> DataFrame:
     baskets = t.items.select(F.col("order_id").alias("group"),
                              F.col("product_id").alias("item")).distinct()
     ranks = incidence_pagerank(baskets)
-    # Distinct neighbours need the linked pairs themselves; a basket holds only
-    # its distinct products, so its pairs are few.
-    a, b = baskets.alias("a"), baskets.alias("b")
-    pairs = (a.join(b, F.col("a.group") == F.col("b.group"))
-             .where(F.col("a.item") != F.col("b.item"))
-             .select(F.col("a.item").alias("item"), F.col("b.item").alias("other")).distinct())
-    neighbours = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("neighbours"))
+    neighbours = distinct_neighbour_counts(baskets)
     return ranks.join(neighbours, "item").select(F.col("item").alias("product_id"), "rank",
                                                  "neighbours")
 

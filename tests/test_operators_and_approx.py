@@ -178,3 +178,22 @@ def test_components_on_a_long_path_and_separate_pieces(spark):
     expected = {f"p{i:03d}": "p000" for i in range(200)}
     expected.update({"t1": "t1", "t2": "t1", "t3": "t1", "z1": "z1", "z9": "z1"})
     assert got == expected
+
+
+@pytest.mark.parametrize("large", [2, 3, 64])
+def test_neighbour_counts_with_large_groups(spark, large):
+    import itertools
+    import random
+    from orderflow.operators.graph import distinct_neighbour_counts
+    rnd = random.Random(5)
+    # Made-up baskets: many small ones plus a few big ones sharing items.
+    groups = {f"g{i}": rnd.sample(range(40), rnd.randint(1, 4)) for i in range(120)}
+    groups.update({f"big{i}": rnd.sample(range(40), 12) for i in range(3)})
+    rows = [(g, f"p{x:02d}") for g, xs in groups.items() for x in xs]
+    got = {r[0]: r[1] for r in distinct_neighbour_counts(
+        spark.createDataFrame(rows, "group string, item string"), large_group=large).collect()}
+    expected = {}
+    for xs in groups.values():
+        for x, y in itertools.permutations({f"p{v:02d}" for v in xs}, 2):
+            expected.setdefault(x, set()).add(y)
+    assert got == {k: len(v) for k, v in expected.items()}
