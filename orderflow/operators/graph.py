@@ -88,9 +88,8 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
     # Incidences and per-item state are hash-partitioned on the item and keep
     # that partitioning through checkpoints, so an iteration shuffles twice:
     # items to groups (group sums) and groups back to items (inflow).
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    inc = inc.select("group", "item").repartition(parts, "item").checkpoint()
-    weights = weights.select("item", "w").repartition(parts, "item").checkpoint()
+    inc = inc.select("group", "item").repartition("item").checkpoint()
+    weights = weights.select("item", "w").repartition("item").checkpoint()
     n = weights.count()
     if n == 0:
         return spark.createDataFrame([], "item string, rank double")
