@@ -147,8 +147,7 @@ def write_by_partition_date(fact: DataFrame, path: str) -> None:
     holds a contiguous run of days, so it writes few files, and a very large
     day (a sales spike) is spread over several tasks instead of one.
     """
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (fact.repartitionByRange(n, "partition_date", "order_id")
+    (fact.repartitionByRange("partition_date", "order_id")
      .write.mode("errorifexists").partitionBy("partition_date").parquet(path))
 
 
