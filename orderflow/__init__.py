@@ -8,7 +8,9 @@ date-partitioned table. Around that core it offers reporting, data-quality,
 incremental-merge, streaming, approximate and graph jobs over the same data.
 
 Everything is expressed with the DataFrame API so that Catalyst and adaptive
-query execution choose the physical plan.
+query execution choose the physical plan. ``python -m orderflow --help`` lists
+the command-line jobs (daily load, reload, export, fact from landed files,
+streaming).
 """
 
 __version__ = "0.1.0"
