@@ -15,31 +15,36 @@ from pyspark.sql import functions as F
 from orderflow.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (smallest node id of its component) for an undirected graph.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014),
     which turn every component into a star around its smallest node in a
     number of rounds logarithmic in its size, however long its paths are.
     Each step is one grouped minimum per node and one join; the edge set is
-    checkpointed after every round.
+    checkpointed after every round. Rounds go on until a round leaves the edge
+    set as it was, told by its row count and two hash sums.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = _undirected(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
-    nodes = e.select(F.col("u").alias("node")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        after = _small_star(_large_star(e)).checkpoint()
-        changed = (after.exceptAll(e).limit(1).count() + e.exceptAll(after).limit(1).count())
-        e = after
-        if changed == 0:
-            break
+    nodes = e.select(F.col("u").alias("node")).distinct()
+    seen = None
+    while seen != (now := _fingerprint(e)):
+        seen = now
+        e = _small_star(_large_star(e)).checkpoint()
     smallest = e.groupBy("u").agg(F.min("v").alias("m"))
     return (nodes.join(smallest, nodes["node"] == smallest["u"], "left")
             .select("node", F.least(F.col("node"), F.coalesce("m", F.col("node")))
                     .alias("component")))
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Row count and two order-free hash sums of an edge set."""
+    h = F.xxhash64("u", "v")
+    return tuple(e.agg(F.count("*"), F.bit_xor(h), F.sum(h.cast("decimal(20,0)"))).first())
+
+
 def _undirected(e: DataFrame) -> DataFrame:
     """Both directions of every edge, without self loops or repeats."""
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
