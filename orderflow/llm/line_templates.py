@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.texts import broadcast_if_small, read_table, save
+from orderflow.llm.texts import broadcast_if_small, read_table, save, saved
 
 MIN_TOKENS = 6
 LEADING = 3        # tokens that lead to a leaf, after the token count
@@ -75,15 +75,15 @@ def _generalised(lines: DataFrame) -> DataFrame:
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``dropped``: numbers (from 0) of the lines that an earlier document holds too."""
-    lines = save(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _parse, "doc_id long, line int, leaf long, template long, tokens string"), "lines")
-    named = (lines.select("doc_id", "line", "template")
-             .join(broadcast_if_small(_generalised(lines)), "template", "left")
-             .select("doc_id", "line", F.coalesce("general", "template").alias("template")))
-    shared = save(named.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                  .where("first <> last").select("template", "first"), "shared-templates")
-    return (named.join(broadcast_if_small(shared), "template").where("doc_id <> first")
-            .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
+    with saved(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+            _parse, "doc_id long, line int, leaf long, template long, tokens string"), "lines") as lines:
+        named = (lines.select("doc_id", "line", "template")
+                 .join(broadcast_if_small(_generalised(lines)), "template", "left")
+                 .select("doc_id", "line", F.coalesce("general", "template").alias("template")))
+        shared = save(named.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                      .where("first <> last").select("template", "first"), "shared-templates")
+        return save(named.join(broadcast_if_small(shared), "template").where("doc_id <> first")
+                    .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")), "dropped-lines")
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     stay as they are; a document may be left with an empty text. ``n_chars``, if
     there, follows the new text. Rows that repeat an id count as one document.
     """
-    dropped = save(recurring_lines(documents), "dropped-lines").withColumnsRenamed(
+    dropped = recurring_lines(documents).withColumnsRenamed(
         {"doc_id": "_doc", "dropped": "_dropped"})
     joined = documents.join(broadcast_if_small(dropped), documents["doc_id"] == F.col("_doc"), "left")
     lines = F.col("_lines")

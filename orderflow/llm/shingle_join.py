@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.texts import (
-    broadcast_if_small, hash_words, mix, read_table, save, text_groups,
+    broadcast_if_small, hash_words, mix, read_table, save, saved, text_groups,
 )
 from orderflow.operators.graph import connected_components
 
-BLOCK_NGRAMS = 150_000   # n-grams in one block of a family
-FRAGMENT_NGRAMS = 4096   # n-grams of the global order counted at a time
+BLOCK_NGRAMS = 1_000_000  # n-grams in one block of a family
+BLOCK_DOCUMENTS = 1_500   # documents in it
+FRAGMENT_NGRAMS = 4096    # n-grams of the global order counted at a time
 
 
 def ngram_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> list[np.ndarray]:
@@ -146,8 +147,11 @@ def _sets(n: int):
     return run
 
 
-def pair_overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Overlap of every two sets: counted per fragment of the n-gram order, then summed."""
+def pair_overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Overlap of the sets ``rows`` with the sets ``columns``, but for a set with itself.
+
+    Counted per fragment of the n-gram order, then summed per pair.
+    """
     m = len(sets)
     owner = np.repeat(np.arange(m), [len(s) for s in sets])
     grams, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -157,14 +161,14 @@ def pair_overlaps(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[keep], place[column[keep]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    total = np.zeros((m, m), np.float32)
+    total = np.zeros((len(rows), len(columns)), np.float32)
     width = int(shared.sum())
     for lo in range(0, width, FRAGMENT_NGRAMS):
         hi = min(width, lo + FRAGMENT_NGRAMS)
         a, b = np.searchsorted(column, (lo, hi))
         part = np.zeros((m, hi - lo), np.float32)
         part[owner[a:b], column[a:b] - lo] = 1
-        total += part @ part.T
+        total += part[rows] @ part[columns].T
     return total
 
 
@@ -174,12 +178,15 @@ def _links(percent: int):
     Rows arrive sorted by family and pair of blocks, so one group is held at a time.
     """
     def solve(one_block, ids, sizes, copies, blocks, sets):
-        sizes, copies, blocks = np.array(sizes), np.array(copies), np.array(blocks)
-        both = pair_overlaps(sets)
-        union = sizes[:, None] + sizes[None, :] - both
-        linked = (100 * both >= percent * union) & (both > 0)
+        sizes, copies = np.array(sizes, np.float32), np.array(copies)
+        rows = columns = np.arange(len(ids))
         if not one_block:  # pairs within a block have their own group
-            linked &= blocks[:, None] != blocks[None, :]
+            rows, columns = np.flatnonzero(np.equal(blocks, min(blocks))), np.flatnonzero(np.not_equal(blocks, min(blocks)))
+        both = pair_overlaps(sets, rows, columns)
+        near = (100 * both >= percent * (sizes[rows, None] + sizes[columns] - both)) & (both > 0)
+        linked = np.zeros((len(ids), len(ids)), bool)
+        linked[np.ix_(rows, columns)] = near
+        linked[np.ix_(columns, rows)] |= near.T
         np.fill_diagonal(linked, False)
         root = np.full(len(ids), -1)
         for i in np.argsort(ids, kind="stable"):
@@ -189,7 +196,7 @@ def _links(percent: int):
             while len(front):
                 front = np.flatnonzero(linked[front].any(0) & (root < 0))
                 root[front] = i
-        return np.array(ids)[root], (linked * copies).sum(1)
+        return np.array(ids)[root], linked @ copies
 
     def run(batches):
         key, rows = None, []
@@ -231,28 +238,28 @@ def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90)
     """
     docs = documents.select(F.col("doc_id").cast("long"),
                             F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    signed = save(docs.mapInArrow(
-        _signatures(ngram, percent / 100),
-        "doc_id long, n long, set_sum long, set_xor long, keys array<long>"), "ngram-keys")
     same_set = ["n", "set_sum", "set_xor"]
-    repeated = save(signed.where("n > 0").groupBy(same_set)
-                    .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
-                    .where("copies > 1"), "equal-sets")
-    signed = (signed.join(broadcast_if_small(repeated), same_set, "left")
-              .withColumn("leader", F.coalesce("leader", "doc_id"))
-              .withColumn("copies", F.coalesce("copies", F.lit(1))))
-    leaders = signed.where("doc_id = leader")
-
-    near = (leaders.select("doc_id", F.explode("keys").alias("key"))
+    with saved(docs.mapInArrow(
+            _signatures(ngram, percent / 100),
+            "doc_id long, n long, set_sum long, set_xor long, keys array<long>"), "ngram-keys") as signed:
+        repeated = save(signed.where("n > 0").groupBy(same_set)
+                        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
+                        .where("copies > 1"), "equal-sets")
+        led = signed.join(broadcast_if_small(repeated), same_set, "left")
+        near = save(
+            led.where("leader is null or leader = doc_id").select("doc_id", F.explode("keys").alias("key"))
             .withColumn("hub", F.min("doc_id").over(Window.partitionBy("key")))
             .where("hub < doc_id").select(F.col("doc_id").alias("src"), F.col("hub").alias("dst"))
-            .distinct())
-    families = (connected_components(near).withColumnRenamed("component", "family")
-                .join(leaders.select("doc_id", "n", "copies"), F.col("node") == F.col("doc_id"))
-                .select("doc_id", "family", "n", "copies"))
-    families = save(families, "families")
-    volume = families.groupBy("family").agg(
-        F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+            .distinct(), "near-sets")
+        sizes = save(led.select("doc_id", "n", F.coalesce("leader", "doc_id").alias("leader"),
+                                F.coalesce("copies", F.lit(1)).alias("copies")), "set-sizes")
+
+    families = save(
+        connected_components(near).withColumnRenamed("component", "family")
+        .join(sizes.where("doc_id = leader").select("doc_id", "n", "copies"), F.col("node") == F.col("doc_id"))
+        .select("doc_id", "family", "n", "copies"), "families")
+    volume = families.groupBy("family").agg(F.ceil(F.greatest(
+        F.sum("n") / BLOCK_NGRAMS, F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
     members = save(families.join(volume, "family").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")), "family-members")
 
@@ -270,8 +277,7 @@ def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90)
         connected_components(links.select(F.col("doc_id").alias("src"), F.col("reach").alias("dst")))
         .join(links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links")), "node"),
         "components")
-    return (signed.select("doc_id", "n", "leader", "copies")
-            .join(broadcast_if_small(found), F.col("leader") == F.col("node"), "left")
+    return (sizes.join(broadcast_if_small(found), F.col("leader") == F.col("node"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.coalesce("component", "leader").alias("component_id"),
                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))

@@ -70,7 +70,7 @@ def test_overlaps_are_the_same_for_any_fragment_width(monkeypatch):
     monkeypatch.setattr("orderflow.llm.shingle_join.FRAGMENT_NGRAMS", 7)
     expected = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
     apart = ~np.eye(len(sets), dtype=bool)  # a set's overlap with itself is not needed
-    assert (pair_overlaps(sets)[apart] == expected[apart]).all()
+    assert (pair_overlaps(sets, np.arange(9), np.arange(9))[apart] == expected[apart]).all()
 
 
 def test_texts_longer_than_a_piece_hash_like_short_ones():
