@@ -19,6 +19,8 @@ never all pairs of a group.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -97,13 +99,13 @@ class Fragments:
             edges = (np.arange(1, parts) * (2.0 ** 64 / parts)).astype(np.uint64)
             cuts = np.concatenate(([0], np.searchsorted(grams, edges), [size]))
             full = cuts[1:] > cuts[:-1]
-            # Of the fragments that two similar sets have in common, more than
-            # ``spare`` in number, empty ones can be left out if they are fewer.
-            if parts - full.sum() > spare:
-                full[:] = True
             at = np.flatnonzero(full)
             label = mix(at.astype(np.uint64) + np.uint64(lv << 32))
             out.append(mix((sums[cuts[at + 1]] - sums[cuts[at]]) ^ label))
+            # Two similar sets have more than ``spare`` fragments in common. If these may
+            # all be empty, the first n-grams of each set, one of which both hold, serve too.
+            if parts - len(at) > spare:
+                out.append(mix(grams[:size - math.ceil(t * size - 1e-9) + 1] ^ np.uint64(lv)))
         return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
     def _top(self, level: int) -> int:
@@ -224,7 +226,8 @@ def _links(percent: int):
     return run
 
 
-def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90) -> DataFrame:
+def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90,
+                       shared_keys: int = 1) -> DataFrame:
     """Group documents whose word n-gram sets reach a Jaccard similarity of ``percent``.
 
     Two documents link when 100 * intersection >= ``percent`` * union. Words are
@@ -232,6 +235,12 @@ def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90)
     ``doc_id``, ``n_shingles`` (set size), ``component_id`` (smallest id reachable
     by links, itself included) and ``n_links`` (documents it links with directly).
 
+    With ``shared_keys`` of 1 no link is lost. Below 90 % fragments are so small that
+    two texts with one passage in common can agree in one by chance, which chains
+    unrelated documents to families too large to compare. Similar texts agree in many
+    fragments, so a value of 3 cuts the chains and loses a link only where similar
+    texts find no common neighbour that often.
+
     A null or empty text has an empty set and links with nothing; a text of fewer
     words than ``ngram`` counts as one n-gram. Rows that repeat an id stand for one
     document. Other columns are ignored; an empty table gives an empty result.
@@ -247,10 +256,13 @@ def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90)
                         .where("copies > 1"), "equal-sets")
         led = signed.join(broadcast_if_small(repeated), same_set, "left")
         near = save(
-            led.where("leader is null or leader = doc_id").select("doc_id", F.explode("keys").alias("key"))
+            led.where("leader is null or leader = doc_id").select("doc_id", "n", F.explode("keys").alias("key"))
             .withColumn("hub", F.min("doc_id").over(Window.partitionBy("key")))
-            .where("hub < doc_id").select(F.col("doc_id").alias("src"), F.col("hub").alias("dst"))
-            .distinct(), "near-sets")
+            .where("hub < doc_id").groupBy(F.col("doc_id").alias("src"), F.col("hub").alias("dst"))
+            .agg(F.count("*").alias("keys"), F.first("n").alias("n"))
+            # Short texts have few fragments, but two in common if they are similar.
+            .where(F.col("keys") >= F.least(F.lit(shared_keys), 2 + F.floor(F.col("n") / 60)))
+            .select("src", "dst"), "near-sets")
         sizes = save(led.select("doc_id", "n", F.coalesce("leader", "doc_id").alias("leader"),
                                 F.coalesce("copies", F.lit(1)).alias("copies")), "set-sizes")
 
@@ -293,6 +305,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Documents count as near copies from a similarity of 0.8 of their 5-word shingles.
     """
-    groups = jaccard_components(docs, ngram=5, percent=80)
+    groups = jaccard_components(docs, ngram=5, percent=80, shared_keys=3)
     extra = groups.where("component_id <> doc_id").select("doc_id")
     return docs.join(broadcast_if_small(save(extra, "near-copies")), "doc_id", "left_anti").select(docs.columns)

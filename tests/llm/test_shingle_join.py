@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from orderflow.llm.shingle_join import jaccard_components, ngram_sets, pair_overlaps
+from orderflow.llm.shingle_join import Fragments, jaccard_components, ngram_sets, pair_overlaps
 
 
 def brute(rows, n, percent):
@@ -78,3 +78,18 @@ def test_texts_longer_than_a_piece_hash_like_short_ones():
     data = np.frombuffer(text + b"end of text", np.uint8)
     long, short = ngram_sets(data, np.array([0, len(text), len(data)]), 3)
     assert len(long) == 6 and np.isin(short, long).all()
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.9])
+def test_similar_sets_share_a_key(similarity):
+    rng, fragments = np.random.default_rng(1), Fragments(similarity)
+    for size in [*range(1, 60), 100, 300, 1000] * 6:
+        grams = np.unique(rng.integers(0, 2 ** 63, size).astype(np.uint64))
+        lost = int(rng.integers(0, size * (1 - similarity) + 1))
+        added = int(((size - lost) / similarity - size) * rng.random()) if lost < size else 0
+        other = np.unique(np.concatenate((rng.permutation(grams)[lost:],
+                                          rng.integers(0, 2 ** 63, max(0, added)).astype(np.uint64))))
+        same = len(np.intersect1d(grams, other))
+        union = len(grams) + len(other) - same
+        if union > same >= similarity * union:  # similar, not equal
+            assert len(np.intersect1d(fragments.keys(grams), fragments.keys(other)))
