@@ -9,6 +9,8 @@ only the current step.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
-                       max_iterations: int = 300, tolerance: float = 1e-5) -> DataFrame:
+                       tolerance: float = 1e-5) -> DataFrame:
     """PageRank on the graph linking items that share a group, without building pairs.
 
     ``incidence`` holds distinct (group, item) rows. Two items are linked with
@@ -105,7 +107,7 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
     checkpoint_every = 3
     ranks = weights.select("item", "w", F.lit(1.0 / n).alias("rank")).checkpoint()
     previous = ranks
-    for i in range(1, max_iterations + 1):
+    for i in count(1):  # each step shrinks the error to 0.85 of it, so this ends
         contrib = ranks.select("item", (F.col("rank") / F.col("w")).alias("c"))
         per_group = inc.join(contrib, "item").withColumn(
             "s", F.sum("c").over(Window.partitionBy("group")))
@@ -113,7 +115,7 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
         ranks = weights.join(received, "item", "left").select(
             "item", "w",
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-        if i % checkpoint_every == 0 or i == max_iterations:
+        if i % checkpoint_every == 0:
             ranks = ranks.checkpoint()
             delta = (ranks.alias("a").join(previous.alias("b"), "item")
                      .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")) / F.col("b.rank"))

@@ -93,7 +93,7 @@ def duplicate_row_report(spark: SparkSession, source) -> DataFrame:
         df = t[name]
         groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         parts.append(groups.agg(F.lit(name).alias("table_name"),
-                                F.sum("n").cast("bigint").alias("rows"),
+                                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
                                 F.count(F.lit(1)).alias("distinct_rows")))
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))

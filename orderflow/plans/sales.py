@@ -402,7 +402,8 @@ def daily_revenue_running(spark: SparkSession, source) -> DataFrame:
         "day", F.col("v").cast("double").alias("revenue"),
         F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias(
             "running_revenue"),
-        F.avg("v").over(w.rowsBetween(-6, 0)).cast("double").alias("avg_7d"))
+        (F.sum("v").over(w.rowsBetween(-6, 0)).cast("double")
+         / F.count("v").over(w.rowsBetween(-6, 0))).alias("avg_7d"))
 
 
 DAILY_REVENUE_RUNNING_SQL = """

@@ -51,7 +51,8 @@ def overwrite_partition(df: DataFrame, name: str, partition_date,
     """Replace partition ``partition_date`` with the batch; others stay untouched.
 
     Files are staged and only swapped in when the job commits, so a rerun after
-    an interrupted run converges to one copy of the batch.
+    an interrupted run converges to one copy of the batch. A batch without rows
+    drops the partition.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
@@ -69,6 +70,9 @@ def overwrite_partition(df: DataFrame, name: str, partition_date,
         cols = ", ".join(c for c in FACT_COLUMNS if c != "partition_date")
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (partition_date) "
                   f"SELECT {cols}, partition_date FROM {view}")
+        if batch.isEmpty():  # nothing was swapped in for the old rows
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION "
+                      f"(partition_date = '{partition_date}')")
     finally:
         spark.conf.set(key, previous)
         spark.catalog.dropTempView(view)

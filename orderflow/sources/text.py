@@ -62,6 +62,9 @@ def load_csv_strict(spark: SparkSession, path: str) -> DataFrame:
     fails even when a caller later reads only some columns or a few rows; the
     typed rows are then read lazily.
     """
+    # The line scan passes over blank lines, so they are looked for in the plain text.
+    if not spark.read.text(path).where(~F.col("value").rlike(r"\S")).isEmpty():
+        raise ValueError(f"blank line(s) in {path}; nothing loaded")
     parsed = parse_fact_lines(scan_lines(spark, path))
     bad = parsed.agg(F.count_if(~F.col("_valid")).alias("bad")).first()["bad"]
     if bad:

@@ -70,6 +70,9 @@ def test_reload_converges_after_interrupted_run(spark, scratch_dir):
         overwrite_partition(broken, name, "2022-01-02")
     out = loads.reload_fact_partition(spark, folder, ["2022-01-02"], name)
     assert out.count() == n
+    # A batch without rows leaves no old rows behind.
+    overwrite_partition(fact.order_fact(spark, folder, "2022-01-02").limit(0), name, "2022-01-02")
+    assert spark.table(name).count() == 0
 
 
 def test_strict_load_round_trip_and_failures(spark, scratch_dir):
@@ -92,6 +95,10 @@ def test_strict_load_round_trip_and_failures(spark, scratch_dir):
     spark.createDataFrame([(header,), (good + ",x",)], "value string").coalesce(1).write.text(extra)
     with pytest.raises(ValueError):
         loads.load_fact_csv_strict(spark, folder, extra).count()
+    blank = f"{scratch_dir}/blank"
+    spark.createDataFrame([(header,), (good,), ("",), (good,)], "value string").coalesce(1).write.text(blank)
+    with pytest.raises(ValueError):
+        loads.load_fact_csv_strict(spark, folder, blank).count()
 
 
 def test_command_line_builds_fact_from_landed_files(spark, scratch_dir):
