@@ -4,6 +4,9 @@
     python -m orderflow reload  --tables DIR --table NAME [--date YYYY-MM-DD] [--location PATH]
     python -m orderflow export  --tables DIR --out PATH [--date YYYY-MM-DD]
     python -m orderflow from-files --landing PATH --table NAME [--date ...] [--dialect plain|quoted]
+    python -m orderflow daily --table NAME [--date ...] [--location PATH] --shop_orders PATH
+                              --order_items PATH ... (one path for each of the seven inputs)
+    python -m orderflow create-table --table NAME [--location PATH]
     python -m orderflow stream JOB --landing PATH --out PATH --checkpoint PATH
                                [--format text|parquet] [--once]
 
@@ -22,9 +25,9 @@ import argparse
 
 from orderflow.operators.quality import enforce_required
 from orderflow.plans import ingest, loads
-from orderflow.schemas import REQUIRED_FACT_COLUMNS
+from orderflow.schemas import EXTRACT_TABLES, REQUIRED_FACT_COLUMNS
 from orderflow.session import build_session
-from orderflow.sinks.tables import append_table
+from orderflow.sinks.tables import append_table, create_partitioned_table
 from orderflow.sources.lines import read_landed_files
 from orderflow.streaming import extracts
 
@@ -55,6 +58,15 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--date")
     p.add_argument("--location")
     p.add_argument("--dialect", default="plain", choices=["plain", "quoted"])
+    p = sub.add_parser("daily", help="build, stage and load the fact from seven CSV paths")
+    p.add_argument("--table", required=True)
+    p.add_argument("--date")
+    p.add_argument("--location")
+    for name in EXTRACT_TABLES.values():
+        p.add_argument(f"--{name}", required=True, help="CSV file or folder")
+    p = sub.add_parser("create-table", help="create the empty partitioned fact table")
+    p.add_argument("--table", required=True)
+    p.add_argument("--location")
     p = sub.add_parser("stream", help="run a streaming job over a landing folder")
     p.add_argument("job", choices=sorted(STREAM_JOBS))
     p.add_argument("--landing", required=True)
@@ -74,6 +86,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "export":
         loads.export_fact_csv(spark, args.tables, args.out, args.date)
         print(f"fact written to {args.out}")
+    elif args.command == "daily":
+        paths = {name: getattr(args, name) for name in EXTRACT_TABLES.values()}
+        rows = loads.run_daily_ingest(spark, paths, args.table, args.date, args.location)
+        print(f"{args.table}: {rows.count()} rows")
+    elif args.command == "create-table":
+        create_partitioned_table(spark, args.table, args.location)
+        print(f"{args.table} is there")
     elif args.command == "stream":
         query = STREAM_JOBS[args.job](spark, args.landing, args.out, args.checkpoint,
                                       available_now=args.once, source_format=args.format)

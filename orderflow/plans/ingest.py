@@ -7,15 +7,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import nullif_empty
+from orderflow.functions.columns import nullif_empty, split_fields, strip_quotes
 from orderflow.plans.fact import build_order_fact
 from orderflow.schemas import EXTRACT_TABLES, INPUT_COLUMNS
 from orderflow.session import work_path
 from orderflow.sinks.latest import latest_per_key, merge_latest_into, read_latest
 from orderflow.sources.lines import (
-    mark_headers, parse_lines, parse_quoted, with_fields,
+    extract_name, mark_headers, parse_lines, parse_quoted, with_fields,
 )
 from orderflow.sources.tables import Tables
+from orderflow.sources.text import scan_lines
 
 VERSION = ["landed_at", "file_name", "line_no"]
 
@@ -136,6 +137,26 @@ def order_fact_from_lines(spark: SparkSession, source,
                             partition_date)
 
 
+def tables_from_files(spark: SparkSession, paths: dict[str, str]) -> Tables:
+    """The seven typed inputs from CSV files of any name, one path (file or folder) per table.
+
+    The first line of each file is its header. A path without any data line is an error.
+    """
+    extracts = {table: extract for extract, table in EXTRACT_TABLES.items()}
+    if set(paths) != set(extracts):
+        raise ValueError(f"give one path for each of {', '.join(sorted(extracts))}")
+    frames = {}
+    for table, path in paths.items():
+        lines = scan_lines(spark, path).select("line")
+        if lines.isEmpty():
+            raise ValueError(f"no data lines in {path}")
+        marked = lines.select(
+            F.lit(extracts[table]).alias("extract"), F.lit(path).alias("file_name"), F.lit("?").alias("line_no"),
+            F.lit(True).alias("is_data"), split_fields(strip_quotes("line")).alias("fields"))
+        frames[table] = typed_extract(marked.withColumn("n_fields", F.size("fields")), table)
+    return Tables(spark, frames=frames)
+
+
 # --- validation -----------------------------------------------------------------
 
 def validate_extract_lines(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
@@ -195,8 +216,7 @@ SELLER_DIMENSION_COLUMNS = INPUT_COLUMNS["shop_sellers"] + ["landed_at"]
 
 def landed_versions(lines: DataFrame, extract: str, columns: list[str]) -> DataFrame:
     """Parsed rows of one extract with their landing version columns."""
-    parsed = parse_lines(lines).join(lines.select("line_id", "landed_at"), "line_id")
-    rows = parsed.where(F.col("extract") == extract)
+    rows = parse_lines(lines.where(extract_name("file_name") == extract), keep=("landed_at",))
     return rows.select(*[F.expr(f"nullif(get(fields, {i}), '')").alias(c)
                          for i, c in enumerate(columns)], "landed_at", "file_name", "line_no")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.quality import enforce_required
 from orderflow.plans.fact import build_order_fact
+from orderflow.plans.ingest import tables_from_files
 from orderflow.schemas import REQUIRED_FACT_COLUMNS
 from orderflow.session import work_path
 from orderflow.sinks.csv import write_csv
@@ -103,6 +104,24 @@ def load_fact_csv_strict(spark: SparkSession, source, csv_path: str | None = Non
     return load_csv_strict(spark, csv_path)
 
 
+def run_daily_ingest(spark: SparkSession, paths: dict[str, str], table_name: str,
+                     partition_date=None, location: str | None = None) -> DataFrame:
+    """The whole daily job: build the fact from seven CSV paths, stage it as text, load that strictly.
+
+    ``paths`` names a file or folder for each input table. A path without data lines, a
+    malformed staged line or a missing required value fails the run before anything is
+    appended. The staged text is removed once the table holds it; after a failed run it
+    stays for inspection. Returns all rows of the table.
+    """
+    day = _resolve_date(spark, partition_date)
+    staged = work_path(spark, "daily_fact_csv")  # a new folder of this run
+    write_csv(build_order_fact(tables_from_files(spark, paths), day), staged)
+    append_table(enforce_required(load_csv_strict(spark, staged), REQUIRED_FACT_COLUMNS), table_name, location)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return read_fact_table(spark, table_name)
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 def _reload_sql() -> str:

@@ -99,11 +99,18 @@ def mark_headers(lines: DataFrame) -> DataFrame:
         "is_header", F.col("line_no") == F.col("_header_no")).drop("_header_no")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Plain-dialect parse: one row per data line, header and empty lines dropped."""
-    marked = mark_headers(lines)
-    data = marked.where(~F.col("is_header") & (F.col("line") != ""))
-    return with_fields(data).select(*PARSED_COLUMNS)
+def parse_lines(lines: DataFrame, header_no: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Plain-dialect parse: one row per data line, header and empty lines dropped.
+
+    A file's header is its line with the smallest number. Give ``header_no`` where
+    ``lines`` may hold only a part of a file. ``keep`` names further columns of
+    ``lines`` to carry along.
+    """
+    if header_no is None:
+        data = mark_headers(lines).where(~F.col("is_header"))
+    else:
+        data = lines.where(F.col("line_no") != header_no)
+    return with_fields(data.where(F.col("line") != "")).select(*PARSED_COLUMNS, *keep)
 
 
 def field(i: int) -> Column:
@@ -121,9 +128,9 @@ def extract_rows(parsed: DataFrame, extract: str, columns: list[str]) -> DataFra
                        "n_fields", "line_id", "file_name", "line_no")
 
 
-# Standard CSV field: a quoted run (doubled quotes inside) or an unquoted run.
+# Standard CSV field after its comma: a quoted run (doubled quotes inside) or an unquoted run.
 # Possessive quantifiers keep the matcher from recursing over long values.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def parse_quoted(lines: DataFrame) -> DataFrame:
@@ -148,7 +155,7 @@ def parse_quoted(lines: DataFrame) -> DataFrame:
                                  lambda s: s["line"]), "\n").alias("text"))
         .join(headers, "file_name")
         .where((F.col("line_no") != F.col("_header_no")) & (F.col("text") != "")))
-    fields = F.transform(F.regexp_extract_all("text", F.lit(_CSV_FIELD), 1),
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_CSV_FIELD), 1),
                          lambda x: F.translate(x, "\"'", ""))
     return records.select(
         "file_name", extract_name("file_name").alias("extract"), "line_no",

@@ -14,6 +14,8 @@ from orderflow.schemas import INPUT_COLUMNS
 from orderflow.sinks.latest import merge_latest_into, read_latest
 from orderflow.sources.lines import PARSED_COLUMNS, field, number_lines, parse_lines
 
+HEADER_NO = 1  # lines of a file are numbered from 1, whichever batch they come in
+
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -25,7 +27,7 @@ LINE_SCHEMA = T.StructType([
 
 def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int = 4,
                 source_format: str = "parquet") -> DataFrame:
-    """A stream of landed files; each file arrives whole in one micro-batch.
+    """A stream of landed files; the lines of one may come in several micro-batches.
 
     ``parquet``: files of landed lines with the ``extract_lines`` columns.
     ``text``: the landed CSV files themselves; their lines are numbered per
@@ -81,7 +83,7 @@ def start_extract_ingest(spark: SparkSession, landing_dir: str, output_dir: str,
                          files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
     """Append each landed line, parsed, to the output folder of its extract."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(parse_lines(batch), output_dir, batch_id, ["extract"])
+        _write_batch_partition(parse_lines(batch, HEADER_NO), output_dir, batch_id, ["extract"])
     return _run(read_landed(spark, landing_dir, files_per_batch, source_format), handle,
                 checkpoint, available_now, landing_dir)
 
@@ -93,8 +95,7 @@ def read_extract_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
 # --- current order status ----------------------------------------------------------
 
 def _order_versions(batch: DataFrame) -> DataFrame:
-    parsed = parse_lines(batch).where(F.col("extract") == "orders_extract")
-    parsed = parsed.join(batch.select("line_id", "landed_at"), "line_id")
+    parsed = parse_lines(batch, HEADER_NO, ("landed_at",)).where(F.col("extract") == "orders_extract")
     cols = INPUT_COLUMNS["shop_orders"]
     return parsed.select(*[field(i).alias(c) for i, c in enumerate(cols)],
                          "landed_at", "file_name", "line_no").where(F.col("order_id").isNotNull())
@@ -133,7 +134,7 @@ def start_daily_purchases(spark: SparkSession, landing_dir: str, state_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        orders = parse_lines(batch).where(F.col("extract") == "orders_extract")
+        orders = parse_lines(batch, HEADER_NO).where(F.col("extract") == "orders_extract")
         pairs = (orders.select(day_of(field(3)).alias("purchase_day"),
                                field(0).alias("order_id"))
                  .groupBy("purchase_day", "order_id").agg(F.count(F.lit(1)).alias("lines")))
@@ -174,7 +175,7 @@ def start_seller_item_totals(spark: SparkSession, landing_dir: str, state_dir: s
     them twice.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        items = parse_lines(batch).where(
+        items = parse_lines(batch, HEADER_NO).where(
             (F.col("extract") == "order_items_extract") & (F.col("n_fields") >= 7))
         partial = items.groupBy(field(3).alias("seller_id")).agg(
             F.count(F.lit(1)).alias("items"), F.sum(cast_money(field(5))).alias("value"))

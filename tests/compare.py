@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["shop_orders", "order_items", "order_payments", "order_reviews", "shop_customers",
-          "shop_sellers", "shop_products", "extract_lines"]
+          "shop_sellers", "shop_products", "extract_lines", "extract_updates"]
 
 
 def duck(folder: str):

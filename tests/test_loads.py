@@ -5,8 +5,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+import golden
 from conftest import data_dir
-from orderflow.plans import fact, loads
+from orderflow.plans import fact, ingest, loads
+from orderflow.schemas import EXTRACT_TABLES
 
 
 def _name():
@@ -145,3 +147,29 @@ def test_command_line_reload_and_export(spark, scratch_dir):
     assert main(["export", "--tables", folder, "--out", f"{scratch_dir}/csv",
                  "--date", "2022-01-02"]) == 0
     assert spark.read.text(f"{scratch_dir}/csv").count() > n
+
+
+def test_daily_job_from_seven_paths(spark, scratch_dir):
+    files = {}
+    for _, name, no, line, _ in golden.landed_lines():
+        files.setdefault(extract_of(name), []).append((no, line))
+    paths = {}
+    for i, (extract, table) in enumerate(EXTRACT_TABLES.items()):
+        paths[table] = f"{scratch_dir}/any name {i}.txt"
+        with open(paths[table], "w") as out:
+            out.write("\n".join(line for _, line in sorted(files[extract])) + "\n")
+    name = f"daily_{uuid.uuid4().hex[:8]}"
+    rows = loads.run_daily_ingest(spark, paths, name, "2022-01-02", f"{scratch_dir}/fact")
+    lines = spark.createDataFrame(golden.landed_lines(), golden.LINE_SCHEMA)
+    expected = ingest.order_fact_from_lines(spark, {"extract_lines": lines}, "2022-01-02")
+    assert rows.count() > 0
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect()))
+    open(paths["shop_orders"], "w").write("order,customer\n")
+    with pytest.raises(ValueError, match="no data lines"):
+        loads.run_daily_ingest(spark, paths, name, "2022-01-03", f"{scratch_dir}/fact")
+    assert spark.table(name).count() == len(expected.collect())
+    spark.sql(f"DROP TABLE {name}")
+
+
+def extract_of(file_name):
+    return file_name.rsplit("/", 1)[-1].rsplit("_", 1)[0]

@@ -5,7 +5,7 @@ import pytest
 from compare import assert_same, duck, rows_of_duck, rows_of_spark
 from conftest import data_dir
 from orderflow.plans import (
-    approx, audit, customers, delivery, fact, graphs, ingest, loads, reviews, sales,
+    approx, audit, customers, delivery, fact, graphs, ingest, loads, orders, reviews, sales,
 )
 
 CASES = {
@@ -71,6 +71,13 @@ CASES = {
     "export_fact_csv": (loads.export_fact_csv, loads.EXPORT_FACT_CSV_SQL),
     "load_fact_csv_strict": (loads.load_fact_csv_strict, fact.ORDER_FACT_SQL),
     "approx_heavy_sellers": (approx.approx_heavy_sellers, approx.APPROX_HEAVY_SELLERS_SQL),
+    "item_group_keys": (orders.item_group_keys, orders.ITEM_GROUP_KEYS_SQL),
+    "orders_missing_from_fact": (orders.orders_missing_from_fact,
+                                 orders.ORDERS_MISSING_FROM_FACT_SQL),
+    "daily_order_backlog": (orders.daily_order_backlog, orders.DAILY_ORDER_BACKLOG_SQL),
+    "payment_split_by_seller": (orders.payment_split_by_seller,
+                                orders.PAYMENT_SPLIT_BY_SELLER_SQL),
+    "order_version_history": (orders.order_version_history, orders.ORDER_VERSION_HISTORY_SQL),
     "seller_delivery_sla": (delivery.seller_delivery_sla, delivery.SELLER_DELIVERY_SLA_SQL),
     "city_spelling_variants": (audit.city_spelling_variants, audit.CITY_SPELLING_VARIANTS_SQL),
     "sum_item_price": (fact.sum_item_price, fact.SUM_ITEM_PRICE_SQL),

@@ -121,3 +121,14 @@ def test_command_line_stream_once(spark, scratch_dir):
     totals = {r[0]: (r[1], r[2]) for r in
               extracts.read_seller_item_totals(spark, f"{scratch_dir}/out").collect()}
     assert totals["s1"] == (8, 79.3)
+
+
+def test_file_landing_in_parts_loses_no_line(spark, scratch_dir):
+    rows = golden.landed_lines()
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for n, part in enumerate((rows[1::2], rows[::2])):  # later lines may come first
+        _land(spark, part, landing, n)
+        extracts.start_extract_ingest(spark, landing, out, ckpt).awaitTermination()
+    expected = parse_lines(spark.createDataFrame(rows, golden.LINE_SCHEMA))
+    got = extracts.read_extract_outputs(spark, out)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
