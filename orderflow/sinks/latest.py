@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from orderflow.session import checkpoint_dir
 
@@ -27,11 +27,12 @@ def latest_per_key(df: DataFrame, key: str, version_cols: list[str]) -> DataFram
     return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
-def _read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+def _read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table, or None before its first merge. An unreadable table is an error."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
+    return spark.read.schema(schema).parquet(path)
 
 
 def merge_latest_into(spark: SparkSession, updates: DataFrame, path: str, key: str,
@@ -39,7 +40,7 @@ def merge_latest_into(spark: SparkSession, updates: DataFrame, path: str, key: s
     """Upsert ``updates`` into the table at ``path``; the greatest version per key wins."""
     batch = latest_per_key(updates, key, version_cols).withColumn(
         BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    current = _read_current(spark, path)
+    current = _read_current(spark, path, batch.schema)
     if current is not None:
         touched = batch.select(BUCKET).distinct()
         old = current.join(touched, BUCKET, "left_semi").select(*batch.columns)
@@ -50,7 +51,8 @@ def merge_latest_into(spark: SparkSession, updates: DataFrame, path: str, key: s
         merged = merged.checkpoint(eager=True)
     else:
         merged = batch
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One file per bucket, instead of one from every task.
+    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 

@@ -197,3 +197,21 @@ def test_neighbour_counts_with_large_groups(spark, large):
         for x, y in itertools.permutations({f"p{v:02d}" for v in xs}, 2):
             expected.setdefault(x, set()).add(y)
     assert got == {k: len(v) for k, v in expected.items()}
+
+
+def test_cogroup_brings_null_keys_together(spark):
+    from orderflow.operators.relational import cogroup_by_key
+    a = spark.createDataFrame([("x", 1), (None, 2)], "k string, a int")
+    b = spark.createDataFrame([(None, 3), ("y", 4)], "k string, b int")
+    c = spark.createDataFrame([(None, 5)], "k string, c int")
+    rows = {r["k"]: [[v[0] for v in r[t]] for t in "abc"]
+            for r in cogroup_by_key({"a": a, "b": b, "c": c}, "k").collect()}
+    assert rows == {"x": [[1], [], []], "y": [[], [4], []], None: [[2], [3], [5]]}
+
+
+def test_quoted_parse_keeps_an_empty_first_field(spark):
+    from orderflow.sources.lines import parse_quoted
+    lines = spark.createDataFrame([("a_1.csv", 1, "x,y,z"), ("a_1.csv", 2, ",b,c"), ("a_1.csv", 3, '"",,"d,e"')],
+                                  "file_name string, line_no long, line string")
+    rows = [r["fields"] for r in parse_quoted(lines).orderBy("line_no").collect()]
+    assert rows == [["", "b", "c"], ["", "", "d,e"]]
