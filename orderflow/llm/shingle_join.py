@@ -8,6 +8,8 @@ is the global order of n-grams. That order is cut into fragments.
    equal. Each document sends one key per fragment; documents with an equal key
    fall into one family. A passage or a frequent phrase shared by many documents
    does not join them, since a fragment holds n-grams from all over a text.
+   Unrelated texts that agree in a small fragment by chance are told apart by
+   bit sketches, which never overstate how much two sets differ.
 2. *Overlaps.* Within a family, overlaps are counted fragment by fragment and
    summed per pair, which keeps memory to one fragment at a time. Large families
    are cut into blocks of documents, and every pair of blocks is a task of its own.
@@ -114,8 +116,83 @@ class Fragments:
         return self.low[level + 1] - 1
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of n-grams fall on them, 4 or more per n-gram.
+
+    Two sketches differ in at most as many bits as their sets differ in n-grams. That
+    still holds when both are folded to the same smaller size.
+    """
+    size = 1 << max(6, (4 * len(grams) - 1).bit_length())
+    at = mix(grams ^ np.uint64(0x5BD1E995)) & np.uint64(size - 1)
+    odd = (np.bincount(at.astype(np.int64), minlength=size) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.uint64)
+
+
+def _folded(bits: bytes, hub_size: int, similarity: float) -> np.ndarray:
+    """A sketch in the size used around a hub; all sets that share a key with the hub have as many bits."""
+    words = 1 << max(0, int(4 * (similarity ** 2 * hub_size - 1)).bit_length() - 7)
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, words))
+
+
+def _reach(hub_size: int, sizes, similarity: float):
+    """How many bits a set may differ from a hub: to be settled by it, and to be linked with it.
+
+    A set similar to a settled one differs from that by ``sizes * (1 - t) / t`` at most,
+    so it is linked with the same hub, and a settled set needs no other hub.
+    """
+    settled = hub_size * (1 - similarity) / 2
+    return settled, settled + sizes * (1 - similarity) / similarity + 1e-6
+
+
+def _near_hub(similarity: float):
+    """Per document and hub: whether they are linked, and the sketch if the hub does not settle the document."""
+    def run(batches):
+        for batch in batches:
+            linked, rest = [], []
+            for size, hub_size, bits, hub_bits in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                own = _folded(bits, hub_size, similarity)
+                differ = int(np.bitwise_count(own ^ _folded(hub_bits, hub_size, similarity)).sum())
+                settled, link = _reach(hub_size, size, similarity)
+                linked.append(differ <= link)
+                rest.append(None if differ <= settled else own.tobytes())
+            yield pa.record_batch([*batch.columns[:4], pa.array(linked, pa.bool_()), pa.array(rest, pa.binary())],
+                                  names=["src", "dst", "n", "hub_n", "linked", "rest"])
+    return run
+
+
+def _near_each_other(similarity: float):
+    """Links among the documents that one hub did not settle; rows arrive sorted by hub."""
+    def solve(ids, sizes, hub_size, sketches):
+        ids, sizes, bits = np.array(ids), np.array(sizes), np.stack([np.frombuffer(b, np.uint64) for b in sketches])
+        while len(ids) > 1:
+            differ = np.bitwise_count(bits ^ bits[0]).sum(1, dtype=np.int64)
+            settled, link = _reach(hub_size, sizes, similarity)
+            near = np.flatnonzero(differ <= link)
+            near = near[near > 0]
+            if len(near):
+                yield pa.record_batch([pa.array(ids[near], pa.int64()), pa.array(np.full(len(near), ids[0]), pa.int64())],
+                                      names=["src", "dst"])
+            left = differ > settled
+            ids, sizes, bits = ids[left], sizes[left], bits[left]
+
+    def run(batches):
+        hub, rows = None, []
+        for batch in batches:
+            for dst, hub_size, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if (dst, hub_size) != hub:
+                    if len(rows) > 1:
+                        ids, sizes, sketches = zip(*rows)
+                        yield from solve(ids, sizes, hub[1], sketches)
+                    hub, rows = (dst, hub_size), []
+                rows.append((row[0], row[1], row[2]))
+        if len(rows) > 1:
+            ids, sizes, sketches = zip(*rows)
+            yield from solve(ids, sizes, hub[1], sketches)
+    return run
+
+
 def _signatures(n: int, similarity: float):
-    """Per document: set size, two set hashes and the fragment keys."""
+    """Per document: set size, two set hashes, the fragment keys and a sketch."""
     def run(batches):
         fragments = Fragments(similarity)
         for batch in batches:
@@ -132,7 +209,8 @@ def _signatures(n: int, similarity: float):
                     pa.array(np.array([np.bitwise_xor.reduce(s) for s in sets],
                                       np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(ends, np.concatenate(keys)),
-                ], names=["doc_id", "n", "set_sum", "set_xor", "keys"])
+                    pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
+                ], names=["doc_id", "n", "set_sum", "set_xor", "keys", "sketch"])
     return run
 
 
@@ -226,8 +304,7 @@ def _links(percent: int):
     return run
 
 
-def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90,
-                       shared_keys: int = 1) -> DataFrame:
+def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90) -> DataFrame:
     """Group documents whose word n-gram sets reach a Jaccard similarity of ``percent``.
 
     Two documents link when 100 * intersection >= ``percent`` * union. Words are
@@ -235,12 +312,6 @@ def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90,
     ``doc_id``, ``n_shingles`` (set size), ``component_id`` (smallest id reachable
     by links, itself included) and ``n_links`` (documents it links with directly).
 
-    With ``shared_keys`` of 1 no link is lost. Below 90 % fragments are so small that
-    two texts with one passage in common can agree in one by chance, which chains
-    unrelated documents to families too large to compare. Similar texts agree in many
-    fragments, so a value of 3 cuts the chains and loses a link only where similar
-    texts find no common neighbour that often.
-
     A null or empty text has an empty set and links with nothing; a text of fewer
     words than ``ngram`` counts as one n-gram. Rows that repeat an id stand for one
     document. Other columns are ignored; an empty table gives an empty result.
@@ -250,19 +321,27 @@ def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90,
     same_set = ["n", "set_sum", "set_xor"]
     with saved(docs.mapInArrow(
             _signatures(ngram, percent / 100),
-            "doc_id long, n long, set_sum long, set_xor long, keys array<long>"), "ngram-keys") as signed:
+            "doc_id long, n long, set_sum long, set_xor long, keys array<long>, sketch binary"), "ngram-keys") as signed:
         repeated = save(signed.where("n > 0").groupBy(same_set)
                         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
                         .where("copies > 1"), "equal-sets")
         led = signed.join(broadcast_if_small(repeated), same_set, "left")
-        near = save(
-            led.where("leader is null or leader = doc_id").select("doc_id", "n", F.explode("keys").alias("key"))
+        shared = save(
+            led.where("leader is null or leader = doc_id").select("doc_id", F.explode("keys").alias("key"))
             .withColumn("hub", F.min("doc_id").over(Window.partitionBy("key")))
-            .where("hub < doc_id").groupBy(F.col("doc_id").alias("src"), F.col("hub").alias("dst"))
-            .agg(F.count("*").alias("keys"), F.first("n").alias("n"))
-            # Short texts have few fragments, but two in common if they are similar.
-            .where(F.col("keys") >= F.least(F.lit(shared_keys), 2 + F.floor(F.col("n") / 60)))
-            .select("src", "dst"), "near-sets")
+            .where("hub < doc_id").select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")).distinct(),
+            "shared-keys")
+        # Rows that repeat an id may differ in text; each of their sets is compared.
+        own = signed.select(F.col("doc_id").alias("src"), "n", "sketch").distinct()
+        hubs = own.toDF("dst", "hub_n", "hub_sketch")
+        compared = save(
+            shared.join(own, "src").join(hubs, "dst").select("src", "dst", "n", "hub_n", "sketch", "hub_sketch")
+            .mapInArrow(_near_hub(percent / 100),
+                        "src long, dst long, n long, hub_n long, linked boolean, rest binary"), "near-hubs")
+        others = (compared.where("rest is not null").select("dst", "hub_n", "src", "n", "rest")
+                  .repartition("dst").sortWithinPartitions("dst", "hub_n")
+                  .mapInArrow(_near_each_other(percent / 100), "src long, dst long"))
+        near = save(compared.where("linked").select("src", "dst").unionByName(others).distinct(), "near-sets")
         sizes = save(led.select("doc_id", "n", F.coalesce("leader", "doc_id").alias("leader"),
                                 F.coalesce("copies", F.lit(1)).alias("copies")), "set-sizes")
 
@@ -305,6 +384,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Documents count as near copies from a similarity of 0.8 of their 5-word shingles.
     """
-    groups = jaccard_components(docs, ngram=5, percent=80, shared_keys=3)
+    groups = jaccard_components(docs, ngram=5, percent=80)
     extra = groups.where("component_id <> doc_id").select("doc_id")
     return docs.join(broadcast_if_small(save(extra, "near-copies")), "doc_id", "left_anti").select(docs.columns)

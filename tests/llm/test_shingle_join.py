@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pytest
 
-from orderflow.llm.shingle_join import Fragments, jaccard_components, ngram_sets, pair_overlaps
+from orderflow.llm.shingle_join import (
+    Fragments, drop_near_duplicates, jaccard_components, ngram_sets, pair_overlaps, sketch,
+)
 
 
 def brute(rows, n, percent):
@@ -60,6 +62,23 @@ def test_components_match_brute_force(spark, monkeypatch, ngram, percent, block)
     assert got == brute(rows, ngram, percent)
 
 
+def test_short_near_copies_are_dropped(spark):
+    rng = random.Random(5)  # made-up texts of 14 words, and the same with 2 words more
+    texts = [" ".join(f"v{rng.randrange(10 ** 6)}" for _ in range(14)) for _ in range(300)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1000 + i, f"{t} two more") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == list(range(300))
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 16, 17, 90, 1000):
+        a = np.unique(rng.integers(0, 2 ** 63, size).astype(np.uint64))
+        b = np.concatenate((a[size // 4:], rng.integers(0, 2 ** 63, size // 4).astype(np.uint64)))
+        differ = len(np.setxor1d(a, b))
+        assert np.bitwise_count(sketch(a) ^ sketch(b)).sum() <= differ
+
+
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
