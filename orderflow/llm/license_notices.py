@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.texts import read_table
 
-# Label, notice in lower-case words, edits allowed.
+# Label, notice in lower-case words, edits allowed and, if a short notice is only told by a name, that name.
 NOTICES = [
     ("cc-by", "cc by", 0),
     ("gpl", "general public license", 2),
@@ -24,6 +24,7 @@ NOTICES = [
     ("bsd", "redistribution and use in source and binary forms", 4),
     ("creative-commons", "creative commons attribution", 2),
     ("mit", "permission is hereby granted free of charge to any person", 5),
+    ("mit", "mit license", 1, "mit"),
     ("mpl", "mozilla public license", 2),
 ]
 # Phrases whose unchanged places are counted apart.
@@ -37,9 +38,10 @@ TO_WORDS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else b + 32 if
 class Notice:
     """One notice with its exact pieces and its bounded-error pattern."""
 
-    def __init__(self, label: str, words: str, edits: int):
+    def __init__(self, label: str, words: str, edits: int, name: str = ""):
         self.label, self.edits, self.exact = label, edits, words in PHRASES
         self.text = b" " + words.encode() + b" "
+        self.name = b" " + name.encode() + b" " if name else b""  # stays unedited: "submit license" is no notice
         size = len(self.text)
         cuts = [size * i // (edits + 1) for i in range(edits + 2)]
         self.pieces = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
@@ -57,7 +59,7 @@ class Notice:
                 elif self.edits:
                     lo = max(0, start - self.edits)
                     m = self.pattern.search(text, lo, start + size + self.edits)
-                    if m:
+                    if m and self.name in m[0]:
                         found.setdefault(m.start(), (m.end(), sum(m.fuzzy_counts)))
                 at = text.find(piece, at + 1)
         # Of overlapping places the one with fewer edits stays; unchanged ones all stay.

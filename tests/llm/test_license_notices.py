@@ -39,6 +39,14 @@ def test_edited_notices_are_found():
     assert not list(notices["gpl"].find(b" the general republic and a licence "))
 
 
+def test_short_mit_notices(spark):
+    texts = ["Released under the MIT License.", "The MIT-Licence (MIT)", "MIT licensed", "submit license",
+             "the IT license", "permit licence", "mit Lizenz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [n.label for n in r.notices] for r in find_notices(docs).collect()}
+    assert got == {i: ["mit"] if i < 3 else [] for i in range(len(texts))}
+
+
 def test_report_keeps_edits_apart(spark):
     docs = spark.createDataFrame([(1, "GNU Genral Public License")], "doc_id long, text string")
     (place,) = find_notices(docs).first().notices
