@@ -44,6 +44,16 @@ IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of an account number by country; a country not listed here is taken as far as it goes.
+IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 "
+    "EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 "
+    "KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 "
+    "PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 "
+    "UA29 VA22 VG24 XK20 YE30").split()}
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+IBAN_OF = {size: re.compile(r"[A-Z0-9]{4}(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (size - 4))
+           for size in set(IBAN_LENGTHS.values())}
 NATIONAL_PHONE = re.compile(r"(?<![0-9+])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9-])")
 SOCIAL_SECURITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
@@ -93,8 +103,11 @@ def _proposed(text):
         for m in PHONE.finditer(text):
             if 9 <= len(DIGIT.findall(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
+    done = 0
+    for start in IBAN_START.finditer(text):
+        m = IBAN_OF.get(IBAN_LENGTHS.get(start[0][:2]), IBAN).match(text, start.start())
+        if m and m.start() >= done and mod97(m[0].replace(" ", "")):
+            done = m.end()
             yield "iban", *m.span()
     if "-" in text:
         known = [m.span() for m in PHONE.finditer(text)] if "+" in text else []

@@ -46,6 +46,15 @@ def test_checksums_and_context():
     assert kinds("call +1 (555) 010-1234") == ["phone"]
 
 
+def test_account_numbers_end_where_their_country_says():
+    for after in (" BIC COBADEFFXXX", " EUR 100", " 2500", ", today", ""):
+        (span,) = [s for s in find_spans("DE89 3704 0044 0532 0130 00" + after) if s[0] == "iban"]
+        assert span[3] == "DE89 3704 0044 0532 0130 00"
+    both = "DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32"
+    assert [s[1:3] for s in find_spans(both) if s[0] == "iban"] == [(0, 27), (28, 55)]
+    assert not [s for s in find_spans("DE89 3704 0044 0532 0130 001") if s[0] == "iban"]
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1" + "(" * 300_000, "@" * 300_000):
         assert all(s[0] in FORMAT_KINDS for s in find_spans(text))
