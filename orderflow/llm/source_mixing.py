@@ -26,7 +26,13 @@ STEPS = 16  # exponents tried in one pass over the sources
 def sized_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``tokens`` (words, one at least, so that empty texts take part)."""
     words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), ""))
-    return documents.select("doc_id", "source", F.greatest(words, F.lit(1)).cast("long").alias("tokens"))
+    return documents.select("doc_id", "source", F.greatest(words, F.lit(1)).cast("long").alias("tokens"),
+                            _unnamed().alias("unnamed"))
+
+
+def _unnamed() -> Column:
+    """What places a document without an id: a hash of its text. Null if there is an id."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
 
 
 def tempering_exponent(sources: DataFrame, total: int, largest: int, max_repeats: float = MAX_REPEATS,
@@ -59,13 +65,13 @@ def tempering_exponent(sources: DataFrame, total: int, largest: int, max_repeats
 
 def _place(epoch: Column) -> tuple[Column, Column]:
     """Block and place of a document in one pass through its source."""
-    place = F.xxhash64(F.lit("pass"), epoch, "doc_id")
+    place = F.xxhash64(F.lit("pass"), epoch, "doc_id", "unnamed")  # nulls leave a hash as it is
     return F.pmod(place, F.lit(BLOCKS)).cast("int"), place
 
 
 def mix_sources(documents: DataFrame, max_repeats: float = MAX_REPEATS, max_entropy: float | None = None,
-                budget: int | None = None) -> DataFrame:
-    """One row per use of a document: ``doc_id``, ``source``, ``epoch``, ``block``, ``place``, ``weight``.
+                budget: int | None = None, columns: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
+    """One row per use of a document: its ``columns``, ``epoch``, ``block``, ``place``, ``weight``.
 
     Reading the rows by epoch, block and place gives the order of each source;
     ``weight`` is the source's target share of all tokens. Without a ``budget`` (in
@@ -100,7 +106,8 @@ def mix_sources(documents: DataFrame, max_repeats: float = MAX_REPEATS, max_entr
            .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("tokens") > F.col("rest")))
            .select(F.col("source").alias("name"), F.col("block").alias("cut"), "before"))
     cut = save(cut, "cut-blocks")
-    in_order = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    # Rows of one place are used together or not at all.
+    in_order = Window.partitionBy("source").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
     ends = save(
         last.join(broadcast_if_small(cut), of_source & (F.col("block") == F.col("cut")))
         .withColumn("used", F.col("before") + F.sum("tokens").over(in_order))
@@ -109,12 +116,13 @@ def mix_sources(documents: DataFrame, max_repeats: float = MAX_REPEATS, max_entr
 
     plan = save(planned.join(ends, F.col("name").eqNullSafe(F.col("ended")), "left").drop("ended"), "mixing-plan")
     block, place = _place(F.col("epoch"))
-    used = (sized.join(broadcast_if_small(plan), of_source)
+    used = (documents.select(*columns, *{"doc_id", "source"}.difference(columns), _unnamed().alias("unnamed"))
+            .join(broadcast_if_small(plan), of_source)
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("whole"))))
             .withColumn("block", block).withColumn("place", place))
     in_last = (F.col("block") < F.col("cut")) | ((F.col("block") == F.col("cut")) & (F.col("place") <= F.col("end")))
     return used.where((F.col("epoch") < F.col("whole")) | F.coalesce(in_last, F.lit(False))).select(
-        "doc_id", "source", "epoch", "block", "place", "weight")
+        *columns, "epoch", "block", "place", "weight")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +132,4 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as often as the mixture uses them, with the columns that order them."""
-    plan = save(mix_sources(docs), "mixture").drop("source").withColumnRenamed("doc_id", "_doc")
-    return docs.join(broadcast_if_small(plan.select("_doc", "epoch", "block", "place", "weight")),
-                     F.col("doc_id") == F.col("_doc")).drop("_doc")
+    return mix_sources(docs, columns=tuple(docs.columns))

@@ -50,3 +50,13 @@ def test_one_source_empty_table_and_corpus(spark, docs):
     assert mix_sources(docs.where("source = 'code'")).count() == 26
     assert mix_sources(docs.limit(0)).collect() == []
     assert mixed_corpus(spark, docs, "").count() == mix_sources(docs).count()
+
+
+def test_corpus_keeps_rows_without_id_and_repeated_ids(spark):
+    rows = [(None, f"text {i} without id", "web") for i in range(40)] + [(7, "same id", "web")] * 30 + [
+        (100 + i, "some words here", "code") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    used = mixed_corpus(spark, docs, "").collect()
+    first = Counter((r.doc_id, r.text, r.source) for r in used if r.epoch == 0)
+    assert first == Counter(rows) and len(used) == mix_sources(docs).count()
+    assert len({r.place for r in used if r.doc_id is None}) == 40
