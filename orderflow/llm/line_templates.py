@@ -1,16 +1,18 @@
 """Drop lines that recur across documents, found as log templates in a fixed-depth tree.
 
 A line is led to a leaf by its number of tokens and its first tokens; tokens with
-digits count as variable. Within a leaf, lines that agree with the leaf's most
-frequent template in most places become one template, whose other places are
-variable. Of a template that stands in several documents, the document with the
-smallest id keeps its lines and the others lose theirs, so one copy of a text
-stays. Lines of a few tokens recur by chance and are left alone.
+digits count as variable. Within a leaf, the template that stands in most documents
+takes in those that agree with it in most places, then the next one of the others
+does, until none joins another. Of a
+template that stands in several documents, the document with the smallest id keeps
+its lines and the others lose theirs, so one copy of a text stays. Lines of a few
+tokens recur by chance and are left alone.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.texts import broadcast_if_small, read_table, save, saved
 
-MIN_TOKENS = 6
+MIN_TOKENS = 6     # shorter lines also recur by chance
 LEADING = 3        # tokens that lead to a leaf, after the token count
 SIMILARITY = 0.7   # share of places that must agree with the leaf's template
 VARIABLE = "<*>"
@@ -31,56 +33,107 @@ def _hash(text: str) -> int:
 
 
 def _parse(batches):
-    """Leaf and template of each line that has enough tokens."""
+    """Leaf and template of each line; lines that are only compared as they are have no leaf."""
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            docs, numbers, leaves, hashes, templates = [], [], [], [], []
+            docs, numbers, leaves, hashes, templates, sizes = [], [], [], [], [], []
             for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):
                     tokens = line.split()
                     if len(tokens) < MIN_TOKENS:
                         continue
-                    if DIGIT.search(line):
+                    leaf = len(tokens) >= MIN_TOKENS
+                    if leaf and DIGIT.search(line):
                         tokens = [VARIABLE if DIGIT.search(t) else t for t in tokens]
                     template = " ".join(tokens)
                     docs.append(doc)
                     numbers.append(number)
-                    leaves.append(_hash(f"{len(tokens)} " + " ".join(tokens[:LEADING])))
+                    leaves.append(_hash(f"{len(tokens)} " + " ".join(tokens[:LEADING])) if leaf else None)
                     hashes.append(_hash(template))
-                    templates.append(template)
+                    templates.append(template if leaf or len(tokens) < MIN_TOKENS else None)
+                    sizes.append(len(tokens))
             yield pa.record_batch(
                 [pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(leaves, pa.int64()),
-                 pa.array(hashes, pa.int64()), pa.array(templates, pa.string())],
-                names=["doc_id", "line", "leaf", "template", "tokens"])
+                 pa.array(hashes, pa.int64()), pa.array(templates, pa.string()), pa.array(sizes, pa.int32())],
+                names=["doc_id", "line", "leaf", "template", "tokens", "size"])
+
+
+def join_templates(templates: list[tuple[int, list[str]]]) -> list[tuple[int, int]]:
+    """(template, general) of the templates of one leaf that join another; the most frequent come first.
+
+    Templates that agree in enough places have an equal piece if they are cut into one
+    piece more than places may differ, so a template is compared with those only.
+    """
+    size = len(templates[0][1])
+    differ = int((1 - SIMILARITY) * size + 1e-9)
+    cuts = [LEADING + (size - LEADING) * i // (differ + 1) for i in range(differ + 2)]
+
+    def pieces(tokens):
+        return [(a, *tokens[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    holders, joined = defaultdict(list), {}
+    for i, (_, tokens) in enumerate(templates):
+        for piece in pieces(tokens):
+            holders[piece].append(i)
+    for i, (name, lead) in enumerate(templates):
+        if i in joined:
+            continue
+        tried = set()
+        for piece in pieces(lead):
+            others = holders[piece] = [j for j in holders[piece] if j > i and j not in joined]
+            for j in others:
+                if j in tried:
+                    continue
+                tried.add(j)
+                if sum(a == b for a, b in zip(lead, templates[j][1])) >= size - differ:
+                    joined[j] = name
+    return [(templates[j][0], general) for j, general in joined.items()]
+
+
+def _join_leaves(batches):
+    """``join_templates`` for each leaf; rows arrive sorted by leaf."""
+    def solved(rows):
+        found = join_templates(rows) if len(rows) > 1 else []
+        return pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)],
+                               names=["template", "general"])
+
+    leaf, rows = None, []
+    for batch in batches:
+        for at, template, tokens in zip(*(c.to_pylist() for c in batch.columns)):
+            if at != leaf:
+                yield solved(rows)
+                leaf, rows = at, []
+            # Leaves are hashes: should two fall together, lines of another length stay apart.
+            tokens = tokens.split(" ")
+            if not rows or len(tokens) == len(rows[0][1]):
+                rows.append((template, tokens))
+    yield solved(rows)
 
 
 def _generalised(lines: DataFrame) -> DataFrame:
-    """``template`` and ``general``: templates that join the most frequent one of their leaf."""
+    """``template`` and ``general``: templates that join a more frequent one of their leaf."""
+    lines = lines.where("leaf is not null")
     several = save(
         lines.groupBy("leaf").agg(F.min("template").alias("a"), F.max("template").alias("b"),
                                   F.min("doc_id").alias("c"), F.max("doc_id").alias("d"))
         .where("a <> b and c <> d").select("leaf"), "shared-leaves")
     templates = save(
         lines.join(broadcast_if_small(several), "leaf").groupBy("leaf", "template")
-        .agg(F.count("*").alias("n"), F.first("tokens").alias("tokens")), "leaf-templates")
-    leading = templates.groupBy("leaf").agg(
-        F.max_by(F.struct("template", "tokens"), F.struct("n", "template")).alias("lead"))
-    pairs = templates.join(leading, "leaf").where(F.col("template") != F.col("lead.template")).select(
-        "template", F.col("lead.template").alias("general"),
-        F.split("tokens", " ").alias("own"), F.split("lead.tokens", " ").alias("lead"))
-    same = F.size(F.filter(F.zip_with("own", "lead", lambda a, b: a == b), lambda x: x))
-    return save(pairs.where(same >= SIMILARITY * F.size("own")).select("template", "general"), "generalised")
+        .agg(F.count_distinct("doc_id").alias("n"), F.first("tokens").alias("tokens")), "leaf-templates")
+    return save(templates.repartition("leaf").sortWithinPartitions("leaf", F.desc("n"), "template")
+                .select("leaf", "template", "tokens")
+                .mapInArrow(_join_leaves, "template long, general long"), "generalised")
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``dropped``: numbers (from 0) of the lines that an earlier document holds too."""
     with saved(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _parse, "doc_id long, line int, leaf long, template long, tokens string"), "lines") as lines:
-        named = (lines.select("doc_id", "line", "template")
+            _parse, "doc_id long, line int, leaf long, template long, tokens string, size int"), "lines") as lines:
+        named = (lines.select("doc_id", "line", "template", "size")
                  .join(broadcast_if_small(_generalised(lines)), "template", "left")
-                 .select("doc_id", "line", F.coalesce("general", "template").alias("template")))
-        shared = save(named.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                 .select("doc_id", "line", "size", F.coalesce("general", "template").alias("template")))
+        shared = save(named.where(F.col("size") >= MIN_TOKENS).groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                       .where("first <> last").select("template", "first"), "shared-templates")
         return save(named.join(broadcast_if_small(shared), "template").where("doc_id <> first")
                     .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")), "dropped-lines")

@@ -32,3 +32,15 @@ def test_copies_leave_one_document(spark):
     docs = spark.createDataFrame([(d, text) for d in (5, 3, 9)], "doc_id long, text string")
     assert [tuple(r) for r in drop_shared_lines(spark, docs, "").collect()] == [(3, text)]
     assert drop_recurring_lines(docs.limit(0)).collect() == []
+
+
+def dropped(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.n_dropped for r in drop_recurring_lines(docs).collect()}
+
+
+def test_a_leaf_holds_several_templates(spark):
+    lines = [f"please read the {rest}" for name in ("alice", "bob") for rest in (
+        f"terms of use before {name} signs", f"news about our garden that {name} wrote")]
+    lines = [line + " today" * (12 - len(line.split())) for line in lines]
+    assert dropped(spark, lines) == {0: 0, 1: 0, 2: 1, 3: 1}
