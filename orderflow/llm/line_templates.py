@@ -3,7 +3,8 @@
 A line is led to a leaf by its number of tokens and its first tokens; tokens with
 digits count as variable. Within a leaf, the template that stands in most documents
 takes in those that agree with it in most places, then the next one of the others
-does, until none joins another. Of a
+does, until none joins another. What is left constant must be words for the most
+part: rows of numbers are different data and recur only if they are equal. Of a
 template that stands in several documents, the document with the smallest id keeps
 its lines and the others lose theirs, so one copy of a text stays. Lines of a few
 tokens recur by chance and are left alone.
@@ -22,16 +23,23 @@ from pyspark.sql import functions as F
 from orderflow.llm.texts import broadcast_if_small, read_table, save, saved
 
 MIN_TOKENS = 6     # shorter lines also recur by chance
+MIN_WORDS = 4      # constant words of a template with variable places, and half of its tokens at least
 LEADING = 3        # tokens that lead to a leaf, after the token count
 SIMILARITY = 0.7   # share of places that must agree with the leaf's template
 VARIABLE = "<*>"
 DIGIT = re.compile("[0-9]")
+LETTER = re.compile(r"[^\W\d_]")
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def _tells(constant: list[str], size: int) -> bool:
+    """Whether the constant tokens of a template of ``size`` tokens hold enough words."""
+    return sum(1 for t in constant if LETTER.search(t)) >= max(MIN_WORDS, size / 2)
+
+
 def _parse(batches):
     """Leaf and template of each line; lines that are only compared as they are have no leaf."""
     for batch in batches:
@@ -45,7 +53,9 @@ def _parse(batches):
                         continue
                     leaf = len(tokens) >= MIN_TOKENS
                     if leaf and DIGIT.search(line):
-                        tokens = [VARIABLE if DIGIT.search(t) else t for t in tokens]
+                        leaf = _tells([t for t in tokens if not DIGIT.search(t)], len(tokens))
+                        if leaf:
+                            tokens = [VARIABLE if DIGIT.search(t) else t for t in tokens]
                     template = " ".join(tokens)
                     docs.append(doc)
                     numbers.append(number)
@@ -86,7 +96,8 @@ def join_templates(templates: list[tuple[int, list[str]]]) -> list[tuple[int, in
                 if j in tried:
                     continue
                 tried.add(j)
-                if sum(a == b for a, b in zip(lead, templates[j][1])) >= size - differ:
+                same = [a for a, b in zip(lead, templates[j][1]) if a == b]
+                if len(same) >= size - differ and _tells([t for t in same if t != VARIABLE], size):
                     joined[j] = name
     return [(templates[j][0], general) for j, general in joined.items()]
 

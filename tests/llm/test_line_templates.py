@@ -44,3 +44,9 @@ def test_a_leaf_holds_several_templates(spark):
         f"terms of use before {name} signs", f"news about our garden that {name} wrote")]
     lines = [line + " today" * (12 - len(line.split())) for line in lines]
     assert dropped(spark, lines) == {0: 0, 1: 0, 2: 1, 3: 1}
+
+
+def test_number_rows_recur_only_if_equal(spark):
+    rows = ["1 2 3 4 5 6 7", "1 2 3 4 5 6 8", "9 8 7 6 5 4 3", "Total 10 11 12 13 14 15", "Total 20 21 22 23 24 25",
+            "1 2 3 4 5 6 7"]
+    assert dropped(spark, rows) == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 1}
