@@ -7,7 +7,8 @@ does, until none joins another. What is left constant must be words for the most
 part: rows of numbers are different data and recur only if they are equal. Of a
 template that stands in several documents, the document with the smallest id keeps
 its lines and the others lose theirs, so one copy of a text stays. Lines of a few
-tokens recur by chance and are left alone.
+tokens are compared as they are and go if they stand in more documents than chance
+explains.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from orderflow.llm.texts import broadcast_if_small, read_table, save, saved
 
 MIN_TOKENS = 6     # shorter lines also recur by chance
 MIN_WORDS = 4      # constant words of a template with variable places, and half of its tokens at least
+SHORT_DOCUMENTS = 5  # documents that a short line must stand in to go
+CHANCE = 10        # times as many as words in random order would give
 LEADING = 3        # tokens that lead to a leaf, after the token count
 SIMILARITY = 0.7   # share of places that must agree with the leaf's template
 VARIABLE = "<*>"
@@ -49,7 +52,7 @@ def _parse(batches):
             for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 for number, line in enumerate((text or "").split("\n")):
                     tokens = line.split()
-                    if len(tokens) < MIN_TOKENS:
+                    if not tokens:
                         continue
                     leaf = len(tokens) >= MIN_TOKENS
                     if leaf and DIGIT.search(line):
@@ -137,6 +140,30 @@ def _generalised(lines: DataFrame) -> DataFrame:
                 .mapInArrow(_join_leaves, "template long, general long"), "generalised")
 
 
+def _short_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """``template`` and ``first``: short lines in more documents than chance explains.
+
+    Chance is how often the words of a line would make up a short line if words came in
+    random order, each as often as in all texts.
+    """
+    short = lines.where(F.col("size") < MIN_TOKENS)
+    frequent = save(
+        short.groupBy("template").agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first"),
+                                      F.first("tokens").alias("tokens"))
+        .where(F.col("n") >= SHORT_DOCUMENTS), "frequent-short-lines")
+    words = frequent.select("template", "n", "first", F.explode(F.split("tokens", " ")).alias("word"))
+    known = save(words.select(F.col("word").alias("known")).distinct(), "short-line-words")
+    counts = save(
+        documents.select(F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''")
+        .join(broadcast_if_small(known), F.col("word") == F.col("known"), "left")
+        .groupBy("known").agg(F.count("*").alias("times")), "word-counts")
+    total = counts.agg(F.sum("times")).first()[0] or 1
+    chance = F.lit(short.count()) * F.exp(F.sum(F.log(F.coalesce("times", F.lit(1)) / F.lit(total))))
+    return (words.join(broadcast_if_small(counts), F.col("word") == F.col("known"), "left")
+            .groupBy("template", "n", "first").agg(chance.alias("chance"))
+            .where(F.col("n") > CHANCE * F.col("chance")).select("template", "first"))
+
+
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``dropped``: numbers (from 0) of the lines that an earlier document holds too."""
     with saved(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -145,7 +172,8 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
                  .join(broadcast_if_small(_generalised(lines)), "template", "left")
                  .select("doc_id", "line", "size", F.coalesce("general", "template").alias("template")))
         shared = save(named.where(F.col("size") >= MIN_TOKENS).groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                      .where("first <> last").select("template", "first"), "shared-templates")
+                      .where("first <> last").select("template", "first")
+                      .unionByName(_short_lines(documents, lines)), "shared-templates")
         return save(named.join(broadcast_if_small(shared), "template").where("doc_id <> first")
                     .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")), "dropped-lines")
 

@@ -50,3 +50,9 @@ def test_number_rows_recur_only_if_equal(spark):
     rows = ["1 2 3 4 5 6 7", "1 2 3 4 5 6 8", "9 8 7 6 5 4 3", "Total 10 11 12 13 14 15", "Total 20 21 22 23 24 25",
             "1 2 3 4 5 6 7"]
     assert dropped(spark, rows) == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 1}
+
+
+def test_short_boilerplate_goes_and_chance_stays(spark):
+    docs = spark.createDataFrame([(i, "All rights reserved.\nyes") for i in range(20)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert left == {i: "yes" if i else "All rights reserved.\nyes" for i in range(20)}
