@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +134,12 @@ def hash_words(data: np.ndarray, bounds: np.ndarray,
     return np.concatenate(starts), np.concatenate(lengths), np.concatenate(hashes)
 
 
+def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every position of many runs, one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
 def text_groups(batch, column: str = "text", size: int = 1 << 21) -> Iterator[tuple]:
     """Cut an Arrow batch into runs of texts of about ``size`` bytes.
 
@@ -144,7 +151,8 @@ def text_groups(batch, column: str = "text", size: int = 1 << 21) -> Iterator[tu
     if not n:
         return
     _, offsets, data = array.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[array.offset:array.offset + n + 1].astype(np.int64)
+    width = np.int64 if pa.types.is_large_string(array.type) else np.int32
+    bounds = np.frombuffer(offsets, width)[array.offset:array.offset + n + 1].astype(np.int64)
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < n:
