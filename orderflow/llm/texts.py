@@ -53,6 +53,21 @@ def saved(df: DataFrame, name: str) -> Iterator[DataFrame]:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most ``rows`` rows at a time to Python tasks that start within the block.
+
+    For rows of many kilobytes, of which the usual number would take much memory.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, min(rows, int(usual)) if int(usual) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it is counted to hold ``max_rows`` rows at most.
 

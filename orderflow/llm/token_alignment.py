@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderflow.llm.texts import positions, read_table, save, saved, text_groups
+from orderflow.llm.texts import arrow_rows, positions, read_table, save, saved, text_groups
 
 CHUNK = 1000               # characters encoded as one text
 REMEMBERED = 600_000       # parts whose tokens a Python worker remembers, some 300 bytes each
+BATCH_ROWS = 1000          # documents sent to a task at once, with some ten numbers a word
 SLICE_TOKENS = 1_000_000   # tokens of aligned documents handled at a time
 COMMON_PAIRS = 1_000_000   # pairs of ids, 17 bytes each, that every task may hold
 LARGE_GROUP = 4096         # links of a group from which its equal tokens are counted first
@@ -412,5 +413,5 @@ def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = N
             models.append(f.read())
     documents = read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
     width = sentencepiece.SentencePieceProcessor(model_proto=models[1]).get_piece_size()
-    with saved(align_tokenizers(documents, *models), "aligned-tokens") as aligned:
+    with arrow_rows(spark, BATCH_ROWS), saved(align_tokenizers(documents, *models), "aligned-tokens") as aligned:
         return save(alignment_summaries(aligned, width), "token-alignment")
