@@ -32,9 +32,10 @@ from tokenizers import Tokenizer
 from orderflow.llm.texts import arrow_rows, positions, read_table, save, saved, text_groups
 
 CHUNK = 1000               # characters encoded as one text
-REMEMBERED = 600_000       # parts whose tokens a Python worker remembers, some 300 bytes each
+CALL = 64                  # such texts encoded by one call
+REMEMBERED = 300_000       # parts whose tokens a Python worker remembers, some 300 bytes each
 BATCH_ROWS = 1000          # documents sent to a task at once, with some ten numbers a word
-SLICE_TOKENS = 1_000_000   # tokens of aligned documents handled at a time
+SLICE_TOKENS = 300_000     # tokens of aligned documents handled at a time
 COMMON_PAIRS = 1_000_000   # pairs of ids, 17 bytes each, that every task may hold
 LARGE_GROUP = 4096         # links of a group from which its equal tokens are counted first
 
@@ -125,9 +126,12 @@ def _tokens(tokenizer, parts: list[str], size: np.ndarray, raw: np.ndarray):
         first.append(at)
         own.append(np.cumsum([0] + [len(p) for p in parts[at:to]])[:-1])
         at = to
-    ids, starts = tokenizer.encode(chunks)
-    part = [np.searchsorted(o, s, "right") - 1 + f for o, s, f in zip(own, starts, first)]
-    ids, part = np.concatenate(ids).astype(np.int64), np.concatenate(part)
+    ids, part = [], []
+    for lo in range(0, len(chunks), CALL):  # what a call returns takes some hundred bytes a token
+        found, starts = tokenizer.encode(chunks[lo:lo + CALL])
+        ids += [np.array(i) for i in found]
+        part += [np.searchsorted(o, s, "right") - 1 + f for o, s, f in zip(own[lo:], starts, first[lo:])]
+    ids, part = np.concatenate(ids), np.concatenate(part)
     spelling = tokenizer.spelling
     exact = np.bincount(part, spelling.length[ids], len(parts)) == size
     inside = exact[part]
