@@ -293,6 +293,7 @@ def links(a, b, in_a, in_b, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 def _pair_counts(width: int):
     """Per task, in how many documents each pair of ids is linked."""
     def run(batches):
+        _aligner.cache_clear()  # a worker that has aligned texts makes room
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for _, _, columns in _slices(batch):
@@ -335,6 +336,7 @@ class Writer:
 def _summaries(width: int, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray):
     """Per document: figures of its alignment, and its links with pairs that aren't in the given table."""
     def run(batches):
+        _aligner.cache_clear()
         writer = None
         for batch in batches:
             for lo, hi, columns in _slices(batch):
