@@ -33,9 +33,10 @@ from orderflow.llm.texts import arrow_rows, positions, read_table, save, saved,
 
 CHUNK = 1000               # characters encoded as one text
 CALL = 64                  # such texts encoded by one call
-REMEMBERED = 300_000       # parts whose tokens a Python worker remembers, some 300 bytes each
+REMEMBERED = 250_000       # parts whose tokens a Python worker remembers, some 300 bytes each
 BATCH_ROWS = 1000          # documents sent to a task at once, with some ten numbers a word
-SLICE_TOKENS = 300_000     # tokens of aligned documents handled at a time
+SLICE_BYTES = 1 << 19      # text aligned at a time
+SLICE_TOKENS = 200_000     # tokens of aligned documents handled at a time
 COMMON_PAIRS = 1_000_000   # pairs of ids, 17 bytes each, that every task may hold
 LARGE_GROUP = 4096         # links of a group from which its equal tokens are counted first
 
@@ -225,7 +226,7 @@ def align_tokenizers(documents: DataFrame, byte_level: bytes, pieces: bytes) ->
     def run(batches):
         aligner = _aligner(byte_level, pieces)
         for batch in batches:
-            for lo, hi, *_ in text_groups(batch):
+            for lo, hi, *_ in text_groups(batch, size=SLICE_BYTES):
                 found = aligner.align(batch.column(1).slice(lo, hi - lo).to_pylist())
                 yield pa.record_batch([batch.column(0).slice(lo, hi - lo), *(_lists(*f) for f in found)],
                                       names=["doc_id", *ALIGNED])
