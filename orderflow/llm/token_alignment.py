@@ -34,7 +34,7 @@ from orderflow.llm.texts import arrow_rows, positions, read_table, save, saved,
 CHUNK = 1000               # characters encoded as one text
 CALL = 64                  # such texts encoded by one call
 REMEMBERED = 250_000       # parts whose tokens a Python worker remembers, some 300 bytes each
-BATCH_ROWS = 1000          # documents sent to a task at once, with some ten numbers a word
+BATCH_ROWS = 200           # documents sent to a task at once, with some ten numbers a word
 SLICE_BYTES = 1 << 19      # text aligned at a time
 SLICE_TOKENS = 200_000     # tokens of aligned documents handled at a time
 COMMON_PAIRS = 1_000_000   # pairs of ids, 17 bytes each, that every task may hold
