@@ -35,6 +35,7 @@ from orderflow.operators.graph import connected_components
 
 BLOCK_NGRAMS = 1_000_000  # n-grams in one block of a family
 BLOCK_DOCUMENTS = 1_500   # documents in it
+HUB_DOCUMENTS = 4000      # documents around a hub that are compared with each other at a time
 FRAGMENT_NGRAMS = 4096    # n-grams of the global order counted at a time
 
 
@@ -160,34 +161,60 @@ def _near_hub(similarity: float):
     return run
 
 
-def _near_each_other(similarity: float):
-    """Links among the documents that one hub did not settle; rows arrive sorted by hub."""
-    def solve(ids, sizes, hub_size, sketches):
-        ids, sizes, bits = np.array(ids), np.array(sizes), np.stack([np.frombuffer(b, np.uint64) for b in sketches])
-        while len(ids) > 1:
-            differ = np.bitwise_count(bits ^ bits[0]).sum(1, dtype=np.int64)
-            settled, link = _reach(hub_size, sizes, similarity)
-            near = np.flatnonzero(differ <= link)
-            near = near[near > 0]
-            if len(near):
-                yield pa.record_batch([pa.array(ids[near], pa.int64()), pa.array(np.full(len(near), ids[0]), pa.int64())],
-                                      names=["src", "dst"])
-            left = differ > settled
-            ids, sizes, bits = ids[left], sizes[left], bits[left]
+def _joining_links(ids: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, bits: np.ndarray, hub_size: int,
+                   similarity: float) -> list[tuple[int, int]]:
+    """Links among documents around one hub, of which each joins two groups that were apart.
+
+    That makes fewer links than documents. With two blocks, links within one of them are worked
+    out again but left to the task that has this block alone.
+    """
+    order = np.argsort(ids, kind="stable")
+    ids, sizes, blocks, bits = ids[order], sizes[order], blocks[order], bits[order]
+    group, out = np.arange(len(ids)), []
+
+    def join(rows):
+        while len(rows) > 1:
+            one = rows[0]
+            differ = np.bitwise_count(bits[rows] ^ bits[one]).sum(1, dtype=np.int64)
+            settled, link = _reach(hub_size, sizes[rows], similarity)
+            apart = rows[(differ <= link) & (group[rows] != group[one])]
+            joined, first = np.unique(group[apart], return_index=True)
+            if len(joined):
+                out.extend((int(i), int(ids[one])) for i in ids[apart[first]])
+                group[np.isin(group, joined)] = group[one]
+            rows = rows[differ > settled]
+
+    found = np.unique(blocks)
+    for block in found:
+        join(np.flatnonzero(blocks == block))
+    if len(found) > 1:
+        out.clear()
+        join(np.arange(len(ids)))
+    return out
 
+
+def _near_each_other(similarity: float):
+    """Links among the documents that one hub did not settle; rows arrive sorted by hub and pair of blocks."""
     def run(batches):
-        hub, rows = None, []
+        key, rows = None, []
+
+        def flush():
+            if len(rows) > 1:
+                ids, sizes, blocks, sketches = zip(*rows)
+                found = _joining_links(np.array(ids), np.array(sizes), np.array(blocks),
+                                       np.stack([np.frombuffer(b, np.uint64) for b in sketches]), key[1], similarity)
+                if found:
+                    src, dst = zip(*found)
+                    yield pa.record_batch([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
+            rows.clear()
+
         for batch in batches:
-            for dst, hub_size, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if (dst, hub_size) != hub:
-                    if len(rows) > 1:
-                        ids, sizes, sketches = zip(*rows)
-                        yield from solve(ids, sizes, hub[1], sketches)
-                    hub, rows = (dst, hub_size), []
-                rows.append((row[0], row[1], row[2]))
-        if len(rows) > 1:
-            ids, sizes, sketches = zip(*rows)
-            yield from solve(ids, sizes, hub[1], sketches)
+            for *group, doc, size, block, bits in zip(*(c.to_pylist() for c in batch.columns)):
+                if group != key:
+                    yield from flush()
+                    key = group
+                rows.append((doc, size, block, bits))
+        yield from flush()
     return run
 
 
@@ -241,7 +268,7 @@ def pair_overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray)
     owner, column = owner[keep], place[column[keep]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    total = np.zeros((len(rows), len(columns)), np.float32)
+    total = np.zeros((len(rows), len(columns)))  # exact for any count
     width = int(shared.sum())
     for lo in range(0, width, FRAGMENT_NGRAMS):
         hi = min(width, lo + FRAGMENT_NGRAMS)
@@ -249,7 +276,7 @@ def pair_overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray)
         part = np.zeros((m, hi - lo), np.float32)
         part[owner[a:b], column[a:b] - lo] = 1
         total += part[rows] @ part[columns].T
-    return total
+    return total.astype(np.int64)
 
 
 def _links(percent: int):
@@ -258,7 +285,7 @@ def _links(percent: int):
     Rows arrive sorted by family and pair of blocks, so one group is held at a time.
     """
     def solve(one_block, ids, sizes, copies, blocks, sets):
-        sizes, copies = np.array(sizes, np.float32), np.array(copies)
+        sizes, copies = np.array(sizes), np.array(copies)
         rows = columns = np.arange(len(ids))
         if not one_block:  # pairs within a block have their own group
             rows, columns = np.flatnonzero(np.equal(blocks, min(blocks))), np.flatnonzero(np.not_equal(blocks, min(blocks)))
@@ -304,6 +331,17 @@ def _links(percent: int):
     return run
 
 
+def _block_pairs(rows: DataFrame, group: list[str], values: list[str]) -> DataFrame:
+    """Send each row to every pair of blocks of its group that its own block is part of.
+
+    Rows arrive sorted by group and pair, so a task holds two blocks at a time.
+    """
+    pair = [*group, "low", "high"]
+    return (rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(*group, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), *values)
+            .repartition(*pair).sortWithinPartitions(*pair))
+
+
 def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90) -> DataFrame:
     """Group documents whose word n-gram sets reach a Jaccard similarity of ``percent``.
 
@@ -338,8 +376,13 @@ def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90)
             shared.join(own, "src").join(hubs, "dst").select("src", "dst", "n", "hub_n", "sketch", "hub_sketch")
             .mapInArrow(_near_hub(percent / 100),
                         "src long, dst long, n long, hub_n long, linked boolean, rest binary"), "near-hubs")
-        others = (compared.where("rest is not null").select("dst", "hub_n", "src", "n", "rest")
-                  .repartition("dst").sortWithinPartitions("dst", "hub_n")
+        unsettled = compared.where("rest is not null")
+        crowded = unsettled.groupBy("dst", "hub_n").agg(
+            F.ceil(F.count("*") / HUB_DOCUMENTS).cast("int").alias("blocks")).where("blocks > 1")
+        others = (_block_pairs(unsettled.join(crowded, ["dst", "hub_n"], "left")
+                               .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+                               .withColumn("block", F.pmod(F.xxhash64("src"), "blocks").cast("int")),
+                               ["dst", "hub_n"], ["src", "n", "block", "rest"])
                   .mapInArrow(_near_each_other(percent / 100), "src long, dst long"))
         near = save(compared.where("linked").select("src", "dst").unionByName(others).distinct(), "near-sets")
         sizes = save(led.select("doc_id", "n", F.coalesce("leader", "doc_id").alias("leader"),
@@ -357,13 +400,8 @@ def jaccard_components(documents: DataFrame, ngram: int = 3, percent: int = 90)
     pairs = (docs.join(broadcast_if_small(members), "doc_id")
              .select("text", "doc_id", "n", "copies", "block", "family", "blocks")
              .mapInArrow(_sets(ngram), "doc_id long, n long, copies long, block int, "
-                                       "family long, blocks int, grams binary")
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("family", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"),
-                     "doc_id", "n", "copies", "block", "grams")
-             .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high"))
-    links = save(pairs.mapInArrow(_links(percent), "doc_id long, reach long, links long"), "links")
+                                       "family long, blocks int, grams binary"))
+    links = save(_block_pairs(pairs, ["family"], ["doc_id", "n", "copies", "block", "grams"]).mapInArrow(_links(percent), "doc_id long, reach long, links long"), "links")
     found = save(
         connected_components(links.select(F.col("doc_id").alias("src"), F.col("reach").alias("dst")))
         .join(links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links")), "node"),

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from orderflow.llm import shingle_join as sj
 from orderflow.llm.shingle_join import (
     Fragments, drop_near_duplicates, jaccard_components, ngram_sets, pair_overlaps, sketch,
 )
@@ -55,7 +56,8 @@ def made_texts(seed):
 
 @pytest.mark.parametrize("ngram,percent,block", [(3, 90, 150_000), (5, 80, 150_000), (3, 90, 700)])
 def test_components_match_brute_force(spark, monkeypatch, ngram, percent, block):
-    monkeypatch.setattr("orderflow.llm.shingle_join.BLOCK_NGRAMS", block)
+    monkeypatch.setattr(sj, "BLOCK_NGRAMS", block)
+    monkeypatch.setattr(sj, "HUB_DOCUMENTS", block // 100)
     rows = made_texts(ngram)
     docs = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, family string")
     got = {tuple(r) for r in jaccard_components(docs, ngram, percent).collect()}
@@ -79,6 +81,35 @@ def test_sketches_never_overstate_a_difference():
         assert np.bitwise_count(sketch(a) ^ sketch(b)).sum() <= differ
 
 
+@pytest.mark.parametrize("n", [200, 400, 800])
+def test_links_around_a_hub_grow_with_its_documents(n):
+    rng = np.random.default_rng(n)
+    hub = np.unique(rng.integers(0, 2 ** 63, 200).astype(np.uint64))
+    sets = [np.concatenate((rng.permutation(hub)[:170], rng.integers(0, 2 ** 63, 30).astype(np.uint64))) for _ in range(n)]
+    bits, sizes = np.stack([sj._folded(sketch(np.sort(s)).tobytes(), 200, 0.8) for s in sets]), np.full(n, 200)
+    near = [np.bitwise_count(bits ^ b).sum(1) <= sj._reach(200, sizes, 0.8)[1] for b in bits]
+
+    def groups(links):
+        root = np.arange(n)
+        for a, b in links:
+            root[root == root[a]] = root[b]
+        return {frozenset(np.flatnonzero(root == r).tolist()) for r in root}
+
+    expected = groups((i, j) for i, row in enumerate(near) for j in np.flatnonzero(row))
+    whole = sj._joining_links(np.arange(n), sizes, np.zeros(n, int), bits, 200, 0.8)
+    assert 0 < len(whole) < n and groups(whole) == expected
+    part = np.arange(n) % 3
+    pairs = [link for a in range(3) for b in range(a, 3) for rows in [np.flatnonzero((part == a) | (part == b))]
+             for link in sj._joining_links(rows, sizes[rows], part[rows], bits[rows], 200, 0.8)]
+    assert len(pairs) < 2 * n and groups(pairs) == expected
+
+
+def test_borderline_sizes_are_compared_exactly():
+    both = np.int64(2 ** 24 + 1)  # not a 32-bit float
+    sets = [np.arange(both, dtype=np.uint64)] * 2
+    assert pair_overlaps(sets, np.array([0]), np.array([1]))[0, 0] == both
+
+
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
@@ -96,7 +127,7 @@ def test_texts_longer_than_a_piece_hash_like_short_ones():
     text = ("abc " * 400_000 + "x" * 1_500_000 + " end of text").encode()
     data = np.frombuffer(text + b"end of text", np.uint8)
     long, short = ngram_sets(data, np.array([0, len(text), len(data)]), 3)
-    assert len(long) == 6 and np.isin(short, long).all()
+    assert len(long) == 5 and np.isin(short, long).all()
 
 
 @pytest.mark.parametrize("similarity", [0.8, 0.9])
