@@ -295,17 +295,21 @@ def _pair_counts(width: int):
     """Per task, in how many documents each pair of ids is linked."""
     def run(batches):
         _aligner.cache_clear()  # a worker that has aligned texts makes room
-        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        found, size = [], 0
+
+        def merged():
+            pairs, counts = _distinct(*(np.concatenate(c) for c in zip(*found)))
+            return pa.record_batch([pa.array(pairs), pa.array(counts)], names=["pair", "n_docs"])
+
         for batch in batches:
             for _, _, columns in _slices(batch):
-                _, pair, _ = links(*columns, width)
-                found, n = np.unique(pair, return_counts=True)
-                pairs, counts = _distinct(np.concatenate((pairs, found)), np.concatenate((counts, n))) \
-                    if len(found) or len(pairs) else (pairs, counts)
-                if len(pairs) > 4 * COMMON_PAIRS:
-                    yield pa.record_batch([pa.array(pairs), pa.array(counts)], names=["pair", "n_docs"])
-                    pairs, counts = pairs[:0], counts[:0]
-        yield pa.record_batch([pa.array(pairs), pa.array(counts)], names=["pair", "n_docs"])
+                found.append(np.unique(links(*columns, width)[1], return_counts=True))
+                size += len(found[-1][0])
+                if size > 2 * COMMON_PAIRS:
+                    yield merged()
+                    found, size = [], 0
+        if size:
+            yield merged()
     return run
 
 
