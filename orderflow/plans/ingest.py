@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,9 @@ from orderflow.schemas import EXTRACT_TABLES, INPUT_COLUMNS
 from orderflow.session import work_path
 from orderflow.sinks.latest import latest_per_key, merge_latest_into, read_latest
 from orderflow.sources.lines import (
-    extract_name, mark_headers, parse_lines, parse_quoted, with_fields,
+    extract_name, mark_headers, parse_lines, parse_quoted, read_landed_files, with_fields,
 )
 from orderflow.sources.tables import Tables
-from orderflow.sources.text import scan_lines
 
 VERSION = ["landed_at", "file_name", "line_no"]
 
@@ -55,11 +55,12 @@ def _strict(value: Column, kind: str) -> Column:
     return value.try_cast(kind)
 
 
-def typed_extract(marked: DataFrame, table: str) -> DataFrame:
+def typed_extract(marked: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed input table from parsed landed lines (``extract``, ``is_data``, ``fields``).
 
-    A kept line that lacks a used field, or holds an unparsable number, fails
-    the job. The check sits on the key column, which every later step reads,
+    ``keep`` names further columns of the parsed lines to carry along.
+
+    An unparsable number fails the job. The check sits on the key column, which every later step reads,
     so column pruning cannot drop it; it restates which lines are kept, so the
     optimizer may evaluate it before or after the filters with the same result.
     """
@@ -68,12 +69,10 @@ def typed_extract(marked: DataFrame, table: str) -> DataFrame:
     kept = (F.col("extract") == extract) & F.col("is_data")
     rows = marked.where(kept)
     picked = [nullif_empty(F.get(F.col("fields"), i)).alias(c) for i, c in enumerate(cols)]
-    rows = rows.select(*picked, "n_fields", "file_name", "line_no", "is_data", "extract")
+    rows = rows.select(*picked, "n_fields", *{"file_name": 1, "line_no": 1, "is_data": 1, "extract": 1, **dict.fromkeys(keep)})
     if table == "order_reviews":
         rows = rows.where((F.col("n_fields") >= 3) & (F.length("order_id") == 32))
     bad = F.lit(False)
-    if table in _REQUIRED_WIDTH:
-        bad = bad | (F.col("n_fields") < _REQUIRED_WIDTH[table])
     typed = {}
     for c in _DECIMAL_FIELDS.get(table, []):
         typed[c] = _strict(F.col(c), "decimal(18,2)")
@@ -86,28 +85,40 @@ def typed_extract(marked: DataFrame, table: str) -> DataFrame:
         F.lit(f"bad {extract} line: "), F.col("file_name"), F.lit(":"),
         F.col("line_no").cast("string")))).otherwise(F.col(key))
     return rows.select(*[checked_key.alias(c) if c == key else typed.get(c, F.col(c)).alias(c)
-                         for c in cols])
+                         for c in cols], *keep)
 
 
-def stage_marked_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    """Parse every landed line once and store it partitioned by extract.
+def checked_lines(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Parsed lines in which a kept line that lacks a used field fails the job.
 
-    The seven typed inputs then each read only their own extract's partition,
-    instead of scanning and splitting the whole text seven times.
+    Write them with all columns before they are joined: a filter that Spark derives from a
+    join could otherwise drop the line first.
     """
-    marked = with_fields(mark_headers(lines)).select(
-        "extract", "file_name", "line_no",
-        (~F.col("is_header") & (F.col("line") != "")).alias("is_data"), "fields", "n_fields")
-    marked.write.mode("errorifexists").partitionBy("extract").parquet(path)
-    return spark.read.schema(marked.schema).parquet(path)
+    width = F.create_map(*[F.lit(x) for extract, table in EXTRACT_TABLES.items() if table in _REQUIRED_WIDTH
+                           for x in (extract, _REQUIRED_WIDTH[table])])
+    short = F.col("is_data") & (F.col("n_fields") < F.coalesce(F.try_element_at(width, F.col("extract")), F.lit(0)))
+    checked = F.when(short, F.raise_error(F.concat(
+        F.lit("missing fields in "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string")))
+    ).otherwise(F.col("fields"))
+    return parsed.select("extract", "file_name", "line_no", "is_data", checked.alias("fields"), "n_fields", *keep)
+
+
+def _stage(parsed: DataFrame, path: str) -> DataFrame:
+    """Store parsed lines partitioned by extract, so that each typed input reads its own part."""
+    rows = checked_lines(parsed)
+    rows.write.mode("errorifexists").partitionBy("extract").parquet(path)
+    return parsed.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_marked_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Parse every landed line once and store it partitioned by extract."""
+    return _stage(with_fields(mark_headers(lines)).withColumn(
+        "is_data", ~F.col("is_header") & (F.col("line") != "")), path)
 
 
-def stage_quoted_records(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+def stage_quoted_records(lines: DataFrame, path: str) -> DataFrame:
     """Quote-aware records of every landed file, stored partitioned by extract."""
-    records = parse_quoted(lines).select(
-        "extract", "file_name", "line_no", F.lit(True).alias("is_data"), "fields", "n_fields")
-    records.write.mode("errorifexists").partitionBy("extract").parquet(path)
-    return spark.read.schema(records.schema).parquet(path)
+    return _stage(parse_quoted(lines).withColumn("is_data", F.lit(True)), path)
 
 
 def tables_from_lines(spark: SparkSession, lines: DataFrame,
@@ -120,9 +131,9 @@ def tables_from_lines(spark: SparkSession, lines: DataFrame,
     """
     path = staging_path or work_path(spark, "parsed_lines")
     if dialect == "quoted":
-        marked = stage_quoted_records(spark, lines, path)
+        marked = stage_quoted_records(lines, path)
     elif dialect == "plain":
-        marked = stage_marked_lines(spark, lines, path)
+        marked = stage_marked_lines(lines, path)
     else:
         raise ValueError(f"unknown dialect {dialect!r}")
     return Tables(spark, frames={t: typed_extract(marked, t) for t in EXTRACT_TABLES.values()})
@@ -145,16 +156,16 @@ def tables_from_files(spark: SparkSession, paths: dict[str, str]) -> Tables:
     extracts = {table: extract for extract, table in EXTRACT_TABLES.items()}
     if set(paths) != set(extracts):
         raise ValueError(f"give one path for each of {', '.join(sorted(extracts))}")
-    frames = {}
+    parts = []
     for table, path in paths.items():
-        lines = scan_lines(spark, path).select("line")
+        lines = read_landed_files(spark, path).where((F.col("line_no") > 1) & (F.col("line") != ""))
         if lines.isEmpty():
             raise ValueError(f"no data lines in {path}")
-        marked = lines.select(
-            F.lit(extracts[table]).alias("extract"), F.lit(path).alias("file_name"), F.lit("?").alias("line_no"),
-            F.lit(True).alias("is_data"), split_fields(strip_quotes("line")).alias("fields"))
-        frames[table] = typed_extract(marked.withColumn("n_fields", F.size("fields")), table)
-    return Tables(spark, frames=frames)
+        parts.append(lines.select(
+            F.lit(extracts[table]).alias("extract"), "file_name", "line_no", F.lit(True).alias("is_data"),
+            split_fields(strip_quotes("line")).alias("fields")).withColumn("n_fields", F.size("fields")))
+    staged = _stage(reduce(DataFrame.unionByName, parts), work_path(spark, "parsed_files"))
+    return Tables(spark, frames={table: typed_extract(staged, table) for table in paths})
 
 
 # --- validation -----------------------------------------------------------------

@@ -1,22 +1,16 @@
 """Keyed current-state tables: the latest version of each key wins, whole row.
 
-The table is stored as Parquet partitioned by a hash bucket of the key. A merge
-reads only the buckets its batch touches, keeps the greatest version per key
-with a grouped ``max_by`` (combined on the map side, so a hot key never moves
-whole), and replaces just those buckets. Re-applying a batch changes nothing.
-The folder belongs to the table: a merge replaces bucket files that earlier
-merges of the same table wrote, and nothing else.
+A merge reads only the buckets its batch touches and keeps the greatest version per key
+with a grouped ``max_by`` (combined on the map side, so a hot key never moves whole).
+Re-applying a batch changes nothing, and a merge that fails leaves the table as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from orderflow.session import checkpoint_dir
-
-BUCKET = "_bucket"
+from orderflow.sinks.buckets import BucketTable
 
 
 def latest_per_key(df: DataFrame, key: str, version_cols: list[str]) -> DataFrame:
@@ -27,35 +21,17 @@ def latest_per_key(df: DataFrame, key: str, version_cols: list[str]) -> DataFram
     return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
-def _read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The table, or None before its first merge. An unreadable table is an error."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return None
-    return spark.read.schema(schema).parquet(path)
-
-
 def merge_latest_into(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                      version_cols: list[str], buckets: int = 64) -> None:
+                      version_cols: list[str]) -> None:
     """Upsert ``updates`` into the table at ``path``; the greatest version per key wins."""
-    batch = latest_per_key(updates, key, version_cols).withColumn(
-        BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    current = _read_current(spark, path, batch.schema)
-    if current is not None:
-        touched = batch.select(BUCKET).distinct()
-        old = current.join(touched, BUCKET, "left_semi").select(*batch.columns)
-        merged = latest_per_key(old.unionByName(batch).drop(BUCKET), key, version_cols)
-        merged = merged.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-        # Cut the lineage from the files about to be replaced.
-        checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = batch
-    # One file per bucket, instead of one from every task.
-    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    batch = latest_per_key(updates, key, version_cols)
+    BucketTable(spark, path).update(
+        updates.select(key), key, lambda old: latest_per_key(old.unionByName(batch), key, version_cols), batch.schema)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The current table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The current table."""
+    rows = BucketTable(spark, path).read()
+    if rows is None:
+        raise FileNotFoundError(f"no table at {path}")
+    return rows

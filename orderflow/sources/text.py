@@ -9,19 +9,15 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import nullif_empty
 from orderflow.schemas import FACT_FIELDS
+from orderflow.sources.lines import read_landed_files
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Physical lines of every text file under ``path``, each file's first line skipped.
 
-    Header names are not looked at. The reader splits large files across
-    tasks; only the task reading a file's start drops its header.
+    The first line counts as the header whatever it holds; blank lines are kept.
     """
-    return (spark.read.schema("line string")
-            .option("header", True).option("sep", "\u0001")
-            .option("quote", "\u0000").option("escape", "\u0000")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    return read_landed_files(spark, path).where(F.col("line_no") > 1).select("line")
 
 
 _PATTERNS = {
@@ -62,9 +58,6 @@ def load_csv_strict(spark: SparkSession, path: str) -> DataFrame:
     fails even when a caller later reads only some columns or a few rows; the
     typed rows are then read lazily.
     """
-    # The line scan passes over blank lines, so they are looked for in the plain text.
-    if not spark.read.text(path).where(~F.col("value").rlike(r"\S")).isEmpty():
-        raise ValueError(f"blank line(s) in {path}; nothing loaded")
     parsed = parse_fact_lines(scan_lines(spark, path))
     bad = parsed.agg(F.count_if(~F.col("_valid")).alias("bad")).first()["bad"]
     if bad:

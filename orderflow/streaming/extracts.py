@@ -152,7 +152,7 @@ def start_daily_purchases(spark: SparkSession, landing_dir: str, state_dir: str,
                       F.sum("lines").cast("bigint").alias("versions"))
                   .withColumn("batch_id", F.lit(batch_id)))
         merge_latest_into(s, counts.withColumn("purchase_day", F.coalesce(
-            "purchase_day", F.lit(""))), days_dir, "purchase_day", ["batch_id"], buckets=8)
+            "purchase_day", F.lit(""))), days_dir, "purchase_day", ["batch_id"])
     return _run(read_landed(spark, landing_dir, files_per_batch, source_format), handle,
                 checkpoint, available_now, landing_dir)
 

@@ -39,6 +39,14 @@ def test_bad_number_fails_the_lines_job(spark, lines):
         ingest.order_fact_from_lines(spark, {"extract_lines": bad}).count()
 
 
+@pytest.mark.parametrize("line", ["@1", "@1,3,p1", "@1,3,p1,s1,2018-03-05 08:00:00,1.00", "   "])
+def test_item_lines_without_a_used_field_fail_the_lines_job(spark, lines, line):
+    short = lines.unionByName(spark.createDataFrame(
+        [(1, "landing/20210901/order_items_extract_000.csv", 99, golden.expand(line), None)], golden.LINE_SCHEMA))
+    with pytest.raises(Exception, match="missing fields"):
+        ingest.order_fact_from_lines(spark, {"extract_lines": short}).count()
+
+
 def test_plain_parse_keeps_empty_fields_and_splits_quoted_commas(spark, lines):
     parsed = parse_lines(lines).where(F.col("extract") == "sellers_extract").orderBy("line_no")
     rows = [r["fields"] for r in parsed.collect()]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import golden
 from conftest import data_dir
+from orderflow.plans.ingest import tables_from_files
 from orderflow.plans import fact, ingest, loads
 from orderflow.schemas import EXTRACT_TABLES
 
@@ -164,6 +165,13 @@ def test_daily_job_from_seven_paths(spark, scratch_dir):
     expected = ingest.order_fact_from_lines(spark, {"extract_lines": lines}, "2022-01-02")
     assert rows.count() > 0
     assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect()))
+    items = open(paths["order_items"]).read()
+    for short in ("x", "x,1,p1", "   "):
+        open(paths["order_items"], "w").write(items + short + "\n")
+        with pytest.raises(Exception, match="missing fields"):
+            loads.run_daily_ingest(spark, paths, name, "2022-01-03", f"{scratch_dir}/fact")
+    open(paths["order_items"], "w").write(items.replace(items.split("\n")[0], "", 1))  # a blank line as header
+    assert tables_from_files(spark, paths).items.count() == items.count("\n") - 1
     open(paths["shop_orders"], "w").write("order,customer\n")
     with pytest.raises(ValueError, match="no data lines"):
         loads.run_daily_ingest(spark, paths, name, "2022-01-03", f"{scratch_dir}/fact")

@@ -6,7 +6,7 @@ import pytest
 
 import golden
 from orderflow.sources.lines import parse_lines
-from orderflow.streaming import extracts
+from orderflow.streaming import extracts, late_payments
 
 
 def _land(spark, rows, landing, n):
@@ -132,3 +132,26 @@ def test_file_landing_in_parts_loses_no_line(spark, scratch_dir):
     expected = parse_lines(spark.createDataFrame(rows, golden.LINE_SCHEMA))
     got = extracts.read_extract_outputs(spark, out)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_late_payments_are_reported_once(spark, scratch_dir):
+    """Made-up orders: paid in time, before the order, exactly a day later, too late and never."""
+    start = dt.datetime(2021, 9, 1, 2, 30)
+    events = [(0, "payments", "early"), (1, "orders", "early"), (1, "orders", "soon"), (1, "orders", "just"), (1, "orders", "late"),
+              (1, "orders", "never"), (9, "payments", "soon"), (20, "orders", "never"), (25, "payments", "just"),
+              (26, "payments", "late"), (40, "orders", "never"), (60, "orders", "late"), (60, "orders", "open"), (84, "payments", "x")]
+    landing, out, checkpoint = (f"{scratch_dir}/{x}" for x in ("landing", "out", "checkpoint"))
+    for n, hour in enumerate(sorted({e[0] for e in events})):
+        at, rows = start + dt.timedelta(hours=hour), []
+        for extract in ("orders", "payments"):
+            ids = [i for h, e, i in events if (h, e) == (hour, extract)]
+            rows += [(1000 * n + len(rows) + k, f"landing/{n}/{extract}_extract_000.csv", k + 1, line, at)
+                     for k, line in enumerate(["order,header", *(f"{i},x" for i in ids)] if ids else [])]
+        _land(spark, rows, landing, n)
+        if n % 2:  # stop and restart
+            late_payments.start_late_payments(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
+    for _ in range(2):
+        late_payments.start_late_payments(spark, landing, out, checkpoint).awaitTermination()
+    first = start + dt.timedelta(hours=1)
+    assert sorted(map(tuple, late_payments.read_late_payments(spark, out).collect())) == [
+        (i, first, first + dt.timedelta(hours=24)) for i in ("late", "never")]
