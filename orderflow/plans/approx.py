@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import month_of
+from orderflow.functions.columns import day_of, month_of
 from orderflow.plans.common import customer_rows
 from orderflow.plans.delivery import _delivery_days
-from orderflow.session import checkpoint_dir
+from orderflow.session import checkpoint_dir, work_path
 from orderflow.sources.tables import Tables
 
 # HyperLogLog++ relative standard deviation: 1% keeps the count within 5%
@@ -101,3 +101,40 @@ EXACT_DISTINCT_PRODUCTS_BY_MONTH_SQL = """
 SELECT substr(o.order_purchase_timestamp, 1, 7) AS month, count(DISTINCT i.product_id) AS products_est
 FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id GROUP BY 1
 """
+
+
+# 2 ** 14 registers keep the standard error of an estimate below 0.9 %.
+BUYER_SKETCH_SIZE = 14
+
+
+def add_buyer_summaries(spark: SparkSession, source, path: str, days: "list[str] | None" = None) -> DataFrame:
+    """Store a sketch of the buyers of each purchase day (or of ``days`` alone) at ``path``; returns all.
+
+    Summaries are only ever added. Adding a day twice changes no estimate, since the union of
+    two equal sketches is the same sketch.
+    """
+    t = Tables.of(spark, source)
+    orders = t.orders.select("customer_id", day_of("order_purchase_timestamp").alias("day"))
+    if days is not None:
+        orders = orders.where(F.col("day").isin(days))
+    summaries = orders.join(customer_rows(t, "customer_unique_id"), "customer_id", "left").groupBy(
+        F.col("day").cast("date").alias("day")).agg(F.hll_sketch_agg("customer_unique_id", BUYER_SKETCH_SIZE).alias("buyers"))
+    summaries.write.mode("append").parquet(path)
+    return spark.read.schema("day date, buyers binary").parquet(path)
+
+
+def buyers_in_ranges(summaries: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Estimated distinct buyers for each range: ``last_day`` and the number of ``days`` ending with it."""
+    days = ranges.select("last_day", "days", F.explode(F.sequence(
+        F.date_sub("last_day", F.col("days") - 1), F.col("last_day"))).alias("day"))
+    return days.join(summaries, "day", "left").groupBy("last_day", "days").agg(F.coalesce(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")), F.lit(0)).cast("bigint").alias("buyers_est"))
+
+
+def distinct_buyers_any_period(spark: SparkSession, source, path: str | None = None) -> DataFrame:
+    """Distinct buyers in the 7, 30 and 365 days up to every day, from daily summaries alone."""
+    summaries = add_buyer_summaries(spark, source, path or work_path(spark, "buyer_summaries"))
+    span = summaries.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    ranges = span.select(F.explode(F.sequence("first", "last")).alias("last_day")).select(
+        "last_day", F.explode(F.array(*map(F.lit, (7, 30, 365)))).alias("days"))
+    return buyers_in_ranges(summaries, ranges)

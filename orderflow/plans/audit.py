@@ -175,3 +175,45 @@ SELECT customer_state, city_key, count(*) AS spellings, CAST(sum(n) AS BIGINT) A
        max(CASE WHEN rn = 1 THEN customer_city END) AS canonical
 FROM r GROUP BY 1, 2
 """
+
+
+def _shorter_by_one(name):
+    """The name without each one of its characters."""
+    return F.transform(F.filter(F.sequence(F.lit(0), F.length(name)), lambda i: i > 0), lambda i: F.concat(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+
+
+def city_typing_errors(spark: SparkSession, source) -> DataFrame:
+    """City names within two typing errors of a commoner name in the same state, with that name.
+
+    Two names at most two edits apart become equal when up to two characters are taken out of
+    each, so only names that share such a shortened form are compared.
+    """
+    t = Tables.of(spark, source)
+    rows = t.customers.select(F.col("customer_state").alias("state"), F.col("customer_city").alias("city")).unionByName(
+        t.sellers.select(F.col("seller_state").alias("state"), F.col("seller_city").alias("city")))
+    clean = name_key(F.regexp_replace("city", r"(?U)^\s+|\s+$", ""))
+    names = rows.select("state", clean.alias("city")).where("state is not null and city <> ''").groupBy(
+        "state", "city").agg(F.count("*").alias("n"))
+    one = _shorter_by_one(F.col("city"))
+    forms = names.select("*", F.explode(F.array_distinct(F.concat(
+        F.array("city"), one, F.flatten(F.transform(one, _shorter_by_one))))).alias("form"))
+    other = forms.select("state", "form", F.col("city").alias("suggestion"), F.col("n").alias("suggestion_rows"))
+    pairs = forms.join(other, ["state", "form"]).where(F.col("suggestion_rows") > F.col("n")).drop("form").distinct()
+    best = F.struct("distance", (-F.col("suggestion_rows")).alias("rows"), "suggestion")
+    return (pairs.withColumn("distance", F.levenshtein("city", "suggestion")).where("distance <= 2")
+            .groupBy("state", "city").agg(F.first("n").alias("name_rows"), F.min(best).alias("best"))
+            .select("state", "city", "name_rows", "best.suggestion", (-F.col("best.rows")).alias("suggestion_rows"),
+                    "best.distance"))
+
+
+CITY_TYPING_ERRORS_SQL = """
+WITH r AS (SELECT customer_state AS state, customer_city AS city FROM shop_customers
+           UNION ALL SELECT seller_state, seller_city FROM shop_sellers),
+n AS (SELECT state, strip_accents(lower(trim(city))) AS city, count(*) AS n FROM r
+      WHERE state IS NOT NULL AND trim(city) <> '' GROUP BY 1, 2),
+p AS (SELECT a.state, a.city, a.n AS name_rows, b.city AS suggestion, b.n AS suggestion_rows,
+             CAST(levenshtein(a.city, b.city) AS INTEGER) AS distance
+      FROM n a JOIN n b ON a.state = b.state AND b.n > a.n WHERE levenshtein(a.city, b.city) <= 2)
+SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY state, city ORDER BY distance, suggestion_rows DESC, suggestion) = 1
+"""

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import cast_money, epoch_seconds, month_of, ts_from_text
+from orderflow.functions.columns import (
+    cast_money, epoch_seconds, month_of, truncate_date, ts_from_text,
+)
 from orderflow.operators.ranking import ntile_by_rank, rank_within_groups
 from orderflow.plans.common import customer_rows, payments_per_order
 from orderflow.sources.tables import Tables
@@ -220,3 +222,34 @@ SELECT month, count(*) FILTER (WHERE rn = 1) AS first_orders,
        CAST(coalesce(sum(v) FILTER (WHERE rn > 1), 0) AS DOUBLE) AS repeat_revenue
 FROM o LEFT JOIN r ON o.order_id = r.order_id GROUP BY month
 """
+
+
+def next_purchase_curve(spark: SparkSession, source, as_of: "str | dt.date" = "2022-01-01") -> DataFrame:
+    """Share of waits for a person's next order that last longer than each number of days.
+
+    A Kaplan-Meier estimate: waits still open on ``as_of`` count as long as they have lasted.
+    """
+    t, end = Tables.of(spark, source), F.lit(str(as_of)).cast("date")
+    orders = t.orders.select("order_id", "customer_id", "order_purchase_timestamp", truncate_date(
+        "order_purchase_timestamp").alias("day")).where(F.col("day") < end).join(
+        customer_rows(t, "customer_unique_id"), "customer_id")
+    following = F.lead("day").over(Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id"))
+    waits = (orders.select("day", following.alias("next"))
+             .groupBy(F.datediff(F.coalesce("next", end), "day").alias("days"))
+             .agg(F.count("*").alias("waits"), F.count("next").alias("bought")))
+    # From here on there is one row per number of days.
+    longer = Window.orderBy(F.desc("days"))
+    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return (waits.withColumn("at_risk", F.sum("waits").over(longer)).where("bought > 0")
+            .select("days", "at_risk", "bought", F.product(1 - F.col("bought") / F.col("at_risk")).over(shorter).alias("not_yet")))
+
+
+NEXT_PURCHASE_CURVE_SQL = f"""
+WITH o AS (SELECT *, CAST(substr(order_purchase_timestamp, 1, 10) AS DATE) AS day FROM {_PERSON_ORDERS_SQL} x
+           WHERE substr(order_purchase_timestamp, 1, 10) < '2022-01-01'),
+n AS (SELECT day, lead(day) OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS nxt FROM o),
+w AS (SELECT CAST(coalesce(nxt, DATE '2022-01-01') - day AS INTEGER) AS days, nxt IS NOT NULL AS ended FROM n),
+d AS (SELECT days, count(*) FILTER (ended) AS bought FROM w GROUP BY 1 HAVING count(*) FILTER (ended) > 0),
+r AS (SELECT days, (SELECT count(*) FROM w WHERE w.days >= d.days) AS at_risk, bought FROM d)
+SELECT days, at_risk, bought, product(1 - bought / at_risk) OVER (ORDER BY days) AS not_yet FROM r
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from orderflow.operators.graph import (
 )
 from orderflow.plans.common import customer_rows
 from orderflow.session import checkpoint_dir
+from orderflow.session import work_path
 from orderflow.sources.tables import Tables
 
 
@@ -102,3 +104,26 @@ SELECT p.category_a, p.category_b, p.together, p.together / (SELECT baskets FROM
        (p.together / (SELECT baskets FROM n)) / (sa.share * sb.share) AS lift
 FROM p JOIN s sa ON p.category_a = sa.category JOIN s sb ON p.category_b = sb.category
 """
+
+
+def product_set_rules(spark: SparkSession, source, min_orders: int = 2) -> DataFrame:
+    """Products that buyers of one or more others put into the same order, by frequent-pattern growth.
+
+    A set of products counts if ``min_orders`` orders hold all of it; each of its products is
+    returned once next to the others.
+    """
+    baskets = Tables.of(spark, source).items.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+    path = work_path(spark, "product_sets")
+    n = baskets.count()
+    # Half an order less keeps rounding from raising the limit.
+    FPGrowth(minSupport=min(1.0, (min_orders - 0.5) / max(n, 1))).fit(baskets).freqItemsets.select(
+        F.array_sort("items").alias("products"), F.col("freq").alias("n")).write.parquet(path)
+    sets = spark.read.schema("products array<string>, n bigint").parquet(path)
+    rules = sets.where(F.size("products") > 1).select(
+        F.explode("products").alias("also_bought"), F.col("products").alias("all"), F.col("n").alias("together")).select(
+        "also_bought", "together", F.array_remove("all", F.col("also_bought")).alias("products"))
+    single = sets.where(F.size("products") == 1).select(F.get("products", F.lit(0)).alias("also_bought"), F.col("n").alias("alone"))
+    confidence = F.col("together") / F.col("n")
+    return rules.join(sets, "products").join(single, "also_bought").select(
+        "products", "also_bought", "together", confidence.alias("confidence"),
+        (confidence / (F.col("alone") / F.lit(float(max(n, 1))))).alias("lift"))

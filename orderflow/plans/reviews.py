@@ -88,3 +88,36 @@ SELECT review_score, count(*) AS reviews, avg(hours) AS mean_hours, median(hours
        max(hours) AS max_hours
 FROM r GROUP BY review_score
 """
+
+
+def review_complaint_words(spark: SparkSession, source) -> DataFrame:
+    """How much more often bad reviews hold a word than good ones do.
+
+    Bad reviews have 1 or 2 points, good ones 4 or 5. Words are runs of letters in lower case and
+    count once per review, so a very common word is summed up before it is shuffled.
+    """
+    reviews = Tables.of(spark, source).reviews.where(
+        (F.length("order_id") == 32) & F.col("review_comment_message").isNotNull()
+        & F.col("review_score").isin("1", "2", "4", "5"))
+    bad = F.col("review_score").isin("1", "2")
+    n_bad, n_good = reviews.agg(F.count_if(bad), F.count_if(~bad)).first()
+    letters = F.regexp_extract_all("review_comment_message", F.lit(r"\p{L}+"), F.lit(0))
+    words = reviews.select(bad.alias("bad"), F.explode(F.array_distinct(F.transform(letters, F.lower))).alias("word"))
+    share = lambda count, total: F.try_divide(F.col(count).cast("double"), F.lit(float(total)))
+    return (words.groupBy("word").agg(F.count_if("bad").alias("bad_reviews"), F.count_if(~F.col("bad")).alias("good_reviews"))
+            .withColumn("bad_share", share("bad_reviews", n_bad)).withColumn("good_share", share("good_reviews", n_good))
+            .withColumn("lead", F.col("bad_share") - F.col("good_share")))
+
+
+REVIEW_COMPLAINT_WORDS_SQL = r"""
+WITH r AS (SELECT row_number() OVER () AS id, review_score IN ('1', '2') AS bad, review_comment_message AS m
+           FROM order_reviews WHERE length(order_id) = 32 AND review_comment_message IS NOT NULL
+             AND review_score IN ('1', '2', '4', '5')),
+n AS (SELECT count(*) FILTER (bad) AS b, count(*) FILTER (NOT bad) AS g FROM r),
+w AS (SELECT DISTINCT id, bad, lower(unnest(regexp_extract_all(m, '\p{L}+'))) AS word FROM r)
+SELECT word, count(*) FILTER (bad) AS bad_reviews, count(*) FILTER (NOT bad) AS good_reviews,
+       count(*) FILTER (bad) / nullif(any_value(b), 0) AS bad_share,
+       count(*) FILTER (NOT bad) / nullif(any_value(g), 0) AS good_share,
+       count(*) FILTER (bad) / nullif(any_value(b), 0) - count(*) FILTER (NOT bad) / nullif(any_value(g), 0) AS lead
+FROM w, n GROUP BY word
+"""

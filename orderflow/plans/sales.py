@@ -15,6 +15,7 @@ from orderflow.operators.ranking import top_n_per_group
 from orderflow.plans.common import (
     customer_rows, delivered_orders, items_per_order, payments_per_order, scored_valid_reviews,
 )
+from orderflow.session import work_path
 from orderflow.sources.tables import Tables
 
 PAYMENT_TYPES = ["credit_card", "boleto", "voucher", "debit_card", "not_defined"]
@@ -418,3 +419,47 @@ SELECT day, CAST(v AS DOUBLE) AS revenue,
        CAST(avg(v) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DOUBLE) AS avg_7d
 FROM f
 """
+
+
+def unusual_sales_days(spark: SparkSession, source) -> DataFrame:
+    """Days on which a category sold far more or less than on the twelve same weekdays before.
+
+    Items are counted per category and day first; the rest works on that small table.
+    """
+    t = Tables.of(spark, source)
+    sold = (t.items.select("order_id", "product_id")
+            .join(t.orders.select("order_id", truncate_date("order_purchase_timestamp").alias("day")), "order_id")
+            .join(t.products.select("product_id", F.col("product_category_name").alias("category")), "product_id")
+            .groupBy("category", "day").agg(F.count("*").alias("items")))
+    path = work_path(spark, "category_days")
+    sold.write.parquet(path)
+    sold = spark.read.schema(sold.schema).parquet(path)
+    first, last = sold.agg(F.min("day"), F.max("day")).first()
+    calendar = sold.select("category").distinct().select(
+        "category", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day"), F.lit(0).alias("items"))
+    days = sold.unionByName(calendar).groupBy("category", "day").agg(F.sum("items").alias("items"))
+    weeks = Window.partitionBy("category", F.dayofweek("day")).orderBy("day").rowsBetween(-12, -1)
+
+    def median(numbers):
+        ordered = F.array_sort(numbers)
+        return (F.get(ordered, 5) + F.get(ordered, 6)) / 2.0
+
+    return (days.withColumn("before", F.collect_list("items").over(weeks)).where(F.size("before") == 12)
+            .withColumn("usual", median(F.col("before")))
+            .withColumn("spread", F.greatest(F.lit(1.0), median(F.transform("before", lambda n: F.abs(n - F.col("usual"))))))
+            .where(F.abs(F.col("items") - F.col("usual")) > 5 * F.col("spread"))
+            .select("category", "day", "items", "usual", "spread"))
+
+
+UNUSUAL_SALES_DAYS_SQL = """
+WITH s AS (SELECT p.product_category_name AS category, CAST(substr(o.order_purchase_timestamp, 1, 10) AS DATE) AS day
+           FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id JOIN shop_products p ON i.product_id = p.product_id),
+c AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+g AS (SELECT k.category, c.day, (SELECT count(*) FROM s WHERE s.day = c.day AND s.category IS NOT DISTINCT FROM k.category) AS items
+      FROM (SELECT DISTINCT category FROM s) k, c),
+w AS (SELECT *, list(items) OVER (PARTITION BY category, dayofweek(day) ORDER BY day ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS b
+      FROM g),
+u AS (SELECT *, list_median(b) AS usual FROM w WHERE len(b) = 12),
+d AS (SELECT *, greatest(1, list_median(list_transform(b, lambda x: abs(x - usual)))) AS spread FROM u)
+SELECT category, day, items, usual, spread FROM d WHERE abs(items - usual) > 5 * spread
+"""

@@ -9,6 +9,10 @@ from orderflow.plans import (
 )
 
 CASES = {
+    "review_complaint_words": (reviews.review_complaint_words, reviews.REVIEW_COMPLAINT_WORDS_SQL),
+    "next_purchase_curve": (customers.next_purchase_curve, customers.NEXT_PURCHASE_CURVE_SQL),
+    "unusual_sales_days": (sales.unusual_sales_days, sales.UNUSUAL_SALES_DAYS_SQL),
+    "city_typing_errors": (audit.city_typing_errors, audit.CITY_TYPING_ERRORS_SQL),
     "order_fact": (fact.order_fact, fact.ORDER_FACT_SQL),
     "item_rollup": (fact.item_rollup, fact.ITEM_ROLLUP_SQL),
     "valid_reviews": (fact.valid_reviews, fact.VALID_REVIEWS_SQL),
