@@ -7,6 +7,9 @@ powers of two, and an item is compared under the bins of each partition. So a sh
 item inside a document of any length meets it in some bin, where one fixed signature
 length would lose it. Documents that share a bin's minimum with an item are
 candidates; exact shingle containment decides.
+
+An item of fewer than five words is a single shingle of its own length. If there are such
+items, they are looked up among the documents' runs of as many words.
 """
 
 from __future__ import annotations
@@ -46,6 +49,21 @@ def _hashes(table: DataFrame) -> DataFrame:
             .drop("text", "words"))
 
 
+def _short_candidates(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Documents that hold the words of an item below five words next to each other, if there is such an item."""
+    words = lambda table: F.transform(_words(table["text"]), lambda w: F.xxhash64(w))
+    short = save(items.select("item_id", words(items).alias("words")).where(F.size("words").between(1, SHINGLE - 1))
+                 .select("item_id", F.size("words").alias("n"), F.hash("words").alias("run")), "short-items")
+    found = None
+    for (n,) in short.select("n").distinct().collect():  # four lengths at most
+        runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - (n - 1), F.lit(1))),
+                           lambda i: F.hash(F.slice("words", i, F.lit(n))))
+        own = (docs.select("doc_id", words(docs).alias("words")).select("doc_id", F.explode_outer(runs).alias("run"))
+               .join(broadcast_if_small(short.where(F.col("n") == n)), "run").select("doc_id", "item_id"))
+        found = own if found is None else found.unionByName(own)
+    return found
+
+
 def extra_bits(shared: int) -> int:
     """Doublings of the bins so that a pair with ``shared`` common shingles is missed rarely.
 
@@ -63,12 +81,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``n_shingles`` (of the item) and ``containment``.
     Words are lower-case runs of letters and digits. Null and empty texts and items
-    match nothing; a text of fewer than five words is one shingle. Repeated rows give
-    one pair; other columns are ignored.
+    match nothing. An item of fewer than five words is one shingle, found wherever its words
+    stand next to each other. Repeated rows give one pair; other columns are ignored.
     """
     docs = documents.select("doc_id", "text")
     items = benchmark.select("item_id", "text").dropDuplicates()
-    sized = _hashes(items)
+    sized = _hashes(items.where(F.size(_words(F.col("text"))) >= SHINGLE))
     hashes = F.col("hashes")
     # A hash is its bin's minimum once the bins are narrow enough to part it from the
     # next smaller one: from one bit more than the two have in common.
@@ -84,10 +102,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     minima = F.filter(hashes, lambda h, i: (i == 0) | (
         F.call_function("shiftright", h, 64 - F.col("bits"))
         != F.call_function("shiftright", F.get(hashes, i - 1), 64 - F.col("bits"))))
-    candidates = save(
-        binned.select("doc_id", "bits", F.explode_outer(minima).alias("minimum"))
-        .join(broadcast_if_small(signed.drop("n")), "minimum").where("bits >= from_bits")
-        .select("doc_id", "item_id").distinct(), "leak-candidates")
+    candidates = (binned.select("doc_id", "bits", F.explode_outer(minima).alias("minimum"))
+                  .join(broadcast_if_small(signed.drop("n")), "minimum").where("bits >= from_bits")
+                  .select("doc_id", "item_id"))
+    short = _short_candidates(docs, items)
+    candidates = save((candidates.unionByName(short) if short else candidates).distinct(), "leak-candidates")
 
     wanted = items.withColumn("shingles", _shingles(_words(F.col("text")), lambda *w: F.concat(
         F.lit(" "), F.concat_ws(" ", *w), F.lit(" ")))).select("item_id", "shingles")

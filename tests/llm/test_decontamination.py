@@ -6,9 +6,10 @@ import re
 from orderflow.llm.decontamination import drop_leaking_documents, extra_bits, find_leaks
 
 
-def shingles(text):
+def shingles(text, lengths=None):
+    """Runs of five words, or all words of a shorter text; with ``lengths``, runs of each of these."""
     words = re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i:i + n]) for n in lengths or [min(5, len(words))] for i in range(len(words) - n + 1)} if words else set()
 
 
 def made_rows():
@@ -16,7 +17,8 @@ def made_rows():
     rng = random.Random(8)
     word = lambda: rng.choice(["the", "of", "and", "été"]) if rng.random() < 0.3 else f"t{rng.randrange(4000)}"
     items = [(i, " ".join(word() for _ in range(rng.randint(12, 60))), "x") for i in range(30)]
-    items += [(30, None, "x"), (31, "", "x"), (32, "short item", "x"), (3, items[3][1], "x")]
+    items += [(30, None, "x"), (31, "", "x"), (32, "short item", "x"), (3, items[3][1], "x"), (33, "été", "x"),
+              (34, "the of the", "x"), (35, "the t1 of and", "x"), (36, "of the of and the", "x"), (37, "the of", "x")]
     docs = [(0, None, 1), (1, "", 1), (2, "Short item!", 1), (3, "a short item here", 1)]
     for i in range(160):
         text = [word() for _ in range(rng.choice((0, 5, 80, 3000)))]
@@ -34,10 +36,9 @@ def test_leaks_match_exact_containment(spark, scratch_dir):
     docs, items = made_rows()
     table = spark.createDataFrame(docs, "doc_id long, text string, item_id int")
     bench = spark.createDataFrame(items, "item_id long, text string, hashes string")
-    held, wanted = ({i: shingles(t) for i, t, _ in rows} for rows in (docs, items))
+    held, wanted = {i: shingles(t, range(1, 6)) for i, t, _ in docs}, {i: shingles(t) for i, t, _ in items}
     expected = {(d, i) for d in held for i in wanted
                 if wanted[i] and len(wanted[i] & held[d]) >= 0.8 * len(wanted[i])}
-    # An item of fewer than five words is one shingle and only equals a text of the same words.
     got = [(r.doc_id, r.item_id) for r in find_leaks(table, bench).collect()]
     assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 50
     bench.write.parquet(f"{scratch_dir}/benchmark.parquet")
