@@ -55,17 +55,19 @@ def saved(df: DataFrame, name: str) -> Iterator[DataFrame]:
 
 @contextmanager
 def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Send at most ``rows`` rows at a time to Python tasks that start within the block.
+    """Read, and send to Python tasks, at most ``rows`` rows at a time in jobs that start within the block.
 
     For rows of many kilobytes, of which the usual number would take much memory.
     """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    usual = spark.conf.get(key)
-    spark.conf.set(key, min(rows, int(usual)) if int(usual) > 0 else rows)
+    usual = {key: spark.conf.get(key) for key in (
+        "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")}
+    for key, number in usual.items():
+        spark.conf.set(key, min(rows, int(number)) if int(number) > 0 else rows)
     try:
         yield
     finally:
-        spark.conf.set(key, usual)
+        for key, number in usual.items():
+            spark.conf.set(key, number)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

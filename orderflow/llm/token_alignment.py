@@ -150,15 +150,28 @@ class Aligner:
 
     def __init__(self, a: ByteLevel, b: Pieces):
         self.tokenizers = (a, b)
-        self._forget()
-
-    def _forget(self):
-        self.numbers = defaultdict()  # part -> number, in the order met
-        self.numbers.default_factory = self.numbers.__len__
+        self._number([])
+        self.uses = np.zeros(0, np.int64)
         self.exact = np.zeros(0, bool)
         self.values = [np.zeros(0, np.int32)] * 4
         self.counts = [np.zeros(0, np.int64)] * 4
 
+    def _number(self, parts: list[str]):
+        self.numbers = defaultdict()  # part -> number, in the order met
+        self.numbers.update(zip(parts, range(len(parts))))
+        self.numbers.default_factory = self.numbers.__len__
+
+    def _forget_rare(self):
+        """Keep the parts met most often, half as many as a worker may remember."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 2])
+        kept = kept[self.uses[kept] > 1]
+        names = list(self.numbers)
+        self._number([names[i] for i in kept])
+        for i, (values, count) in enumerate(zip(self.values, self.counts)):
+            start = np.cumsum(count) - count
+            self.values[i], self.counts[i] = values[positions(start[kept], count[kept])], count[kept]
+        self.exact, self.uses = self.exact[kept], self.uses[kept] // 2
+
     def _learn(self, parts: list[str]):
         size = np.array([len(p.encode()) for p in parts])
         raw = np.frombuffer("".join(parts).encode(), np.uint8)
@@ -184,12 +197,13 @@ class Aligner:
         Texts without tokens have no values.
         """
         if len(self.numbers) > REMEMBERED:
-            self._forget()
+            self._forget_rare()
         known, number = len(self.numbers), self.numbers.__getitem__
         rows = [np.fromiter(map(number, _parts(t)), np.int64) if t else np.zeros(0, np.int64) for t in texts]
         if len(self.numbers) > known:
             self._learn(list(islice(self.numbers, known, None)))
         sequence = np.concatenate(rows) if rows else np.zeros(0, np.int64)
+        self.uses = np.bincount(sequence, minlength=len(self.numbers)) + np.pad(self.uses, (0, len(self.numbers) - known))
         owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         whole = np.bincount(owner[~self.exact[sequence]], minlength=len(rows)) == 0
         sequence, owner = sequence[whole[owner]], owner[whole[owner]]

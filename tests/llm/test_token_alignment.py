@@ -46,6 +46,16 @@ def test_groups_equal_those_of_whole_texts(texts):
     assert got == ["", *(written(groups(t)) for t in texts)]
 
 
+def test_forgetting_rare_parts_changes_nothing(monkeypatch):
+    monkeypatch.setattr(ta, "REMEMBERED", 20)
+    aligner = ta.Aligner(*ALIGNER.tokenizers)
+    writer = ta.Writer(51_000)
+    for n in range(30):
+        texts = [f"usual words and number{n} é{n} 語", "usual words", f"▁ {n}", f"rare{n * 7}  usual"]
+        assert writer.write(*aligner.align(texts)) == [written(groups(t)) for t in texts]
+        assert len(aligner.numbers) < 40
+
+
 @pytest.mark.parametrize("common, large", [(1_000_000, 4096), (40, 4096), (0, 1)])
 def test_summaries(spark, monkeypatch, common, large):
     monkeypatch.setattr(ta, "LARGE_GROUP", large)
