@@ -207,7 +207,13 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut recurring lines; a document goes if earlier documents hold all of its text."""
-    cut = drop_recurring_lines(docs)
+    """Cut recurring lines; a document goes if earlier documents hold all of its text.
+
+    Other columns than ``text`` and ``n_chars`` pass through unchanged, whatever their names.
+    """
+    own = [c for c in docs.columns if c in ("doc_id", "text", "n_chars")]
+    others = [c for c in docs.columns if c not in own]
+    cut = drop_recurring_lines(docs.select(*own, F.struct(*others).alias("others")))
     emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
-    return cut.where(~F.coalesce(emptied, F.lit(False))).select(docs.columns)
+    return cut.where(~F.coalesce(emptied, F.lit(False))).select(
+        *[F.col(c) if c in own else F.col("others")[c].alias(c) for c in docs.columns])

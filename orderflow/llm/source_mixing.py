@@ -131,5 +131,15 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as often as the mixture uses them, with the columns that order them."""
-    return mix_sources(docs, columns=tuple(docs.columns))
+    """The documents as often as the mixture uses them, with the columns that order them.
+
+    These are ``epoch``, ``block``, ``place`` and ``weight``. Where the documents have such a
+    column, theirs stays as it is and the new one gets an underscore at its end.
+    """
+    taken = {c.lower() for c in docs.columns}
+
+    def free(name: str) -> str:
+        return name if name not in taken else free(name + "_")
+
+    used = mix_sources(docs.select("doc_id", "source", "text", F.struct("*").alias("document")), columns=("document",))
+    return used.select("document.*", *[F.col(c).alias(free(c)) for c in ("epoch", "block", "place", "weight")])
