@@ -118,11 +118,31 @@ def prefix_sum_within_groups(df: DataFrame, group_cols: list[str], order_cols: l
                              partitions: int | None = None) -> DataFrame:
     """Add the running sum of ``value_col`` inside each group, in ``order_cols`` order.
 
+    ``inclusive=False`` sums only the earlier rows.
+    """
+    return _running(df, group_cols, order_cols, value_col, out_col, inclusive, partitions,
+                    F.sum, lambda here, earlier: here + earlier)
+
+
+def prefix_max_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                             value_col: str, out_col: str, inclusive: bool = False,
+                             partitions: int | None = None) -> DataFrame:
+    """Add the greatest ``value_col`` so far inside each group; 0 where there is none yet.
+
+    Values are null or above 0. ``inclusive=False`` looks at the earlier rows only.
+    """
+    return _running(df, group_cols, order_cols, value_col, out_col, inclusive, partitions, F.max, F.greatest)
+
+
+def _running(df: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str, out_col: str,
+             inclusive: bool, partitions: int | None, total, combine) -> DataFrame:
+    """Running totals of groups of any size.
+
     Rows are range-partitioned on (group, order), so a group larger than one
     task is split over several partitions. Each partition's piece of a group
-    gets its local running sum from a window over that piece, and the totals of
+    gets its local running total from a window over that piece, and the totals of
     the earlier pieces (a small table: one row per partition and group) are
-    added as an offset. ``inclusive=False`` sums only the earlier rows.
+    combined with it.
     """
     keys = [F.col(c) for c in group_cols + order_cols]
     checkpoint_dir(df.sparkSession)
@@ -131,13 +151,13 @@ def prefix_sum_within_groups(df: DataFrame, group_cols: list[str], order_cols: l
               .checkpoint(eager=True))
     piece = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
     frame = piece.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    local = placed.withColumn("_local", F.coalesce(F.sum(value_col).over(frame), F.lit(0)))
-    blocks = placed.groupBy("_pid", *group_cols).agg(F.sum(value_col).alias("_total"))
+    local = placed.withColumn("_local", F.coalesce(total(value_col).over(frame), F.lit(0)))
+    blocks = placed.groupBy("_pid", *group_cols).agg(total(value_col).alias("_total"))
     by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_total").over(
+    blocks = blocks.withColumn("_offset", F.coalesce(total("_total").over(
         by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     b = blocks.alias("_b")
     p = local.alias("_p")
     joined = p.join(b, _null_safe_on(p, b, ["_pid", *group_cols]))
     return joined.select(*[F.col(f"_p.{c}") for c in df.columns],
-                         (F.col("_p._local") + F.col("_b._offset")).alias(out_col))
+                         combine(F.col("_p._local"), F.col("_b._offset")).alias(out_col))

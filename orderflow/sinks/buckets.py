@@ -12,7 +12,6 @@ interest names.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable
 
@@ -20,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderflow.sinks.manifests import Manifests
+
 BUCKET = "_bucket"
 ROWS_PER_BUCKET = 500_000
 
@@ -29,28 +30,7 @@ class BucketTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _manifest(self) -> dict | None:
-        folder = self._path(f"{self.path}/manifests")
-        if not self._files.exists(folder):
-            return None
-        names = [s.getPath().getName() for s in self._files.listStatus(folder)]
-        newest = max((n for n in names if n.endswith(".json") and n[0] not in "._"), default=None)
-        if newest is None:
-            return None
-        return json.loads(self.spark.read.text(f"{self.path}/manifests/{newest}", wholetext=True).first()[0])
-
-    def _commit(self, manifest: dict) -> None:
-        """Put the manifest in place at once; fails if another update was faster."""
-        draft = self._path(f"{self.path}/manifests/_draft-{uuid.uuid4().hex}")
-        out = self._files.create(draft, False)
-        out.write(bytearray(json.dumps(manifest), "utf-8"))
-        out.close()
-        target = self._path(f"{self.path}/manifests/{manifest['version']:010d}.json")
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise RuntimeError(f"{self.path} was updated by another job; run this update again")
+        self._manifests = Manifests(spark, self.path)
 
     def _rows(self, manifest: dict, buckets: list[str] | None = None) -> DataFrame:
         folders = [f"{self.path}/{folder}/{BUCKET}={b}" for b, (folder, _) in manifest["buckets"].items()
@@ -60,7 +40,7 @@ class BucketTable:
 
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first update."""
-        manifest = self._manifest()
+        manifest = self._manifests.newest()
         return self._rows(manifest) if manifest else None
 
     def update(self, keys: DataFrame, key: str, change: Callable[[DataFrame], DataFrame], schema: StructType) -> None:
@@ -68,7 +48,7 @@ class BucketTable:
 
         ``keys`` has a column ``key``. ``change`` must return the other rows as they are.
         """
-        old = self._manifest() or {"version": 0, "n": 0, "buckets": {}, "schema": schema.jsonValue()}
+        old = self._manifests.newest() or {"version": 0, "n": 0, "buckets": {}, "schema": schema.jsonValue()}
         total = sum(rows for _, rows in old["buckets"].values())
         n, touched = old["n"], None
         if not n or total > 2 * n * ROWS_PER_BUCKET:  # deal all rows anew
@@ -83,7 +63,7 @@ class BucketTable:
          .write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}"))
         written = self.spark.read.schema(f"{BUCKET} int").parquet(f"{self.path}/{folder}").groupBy(BUCKET).count().collect()
         kept = {b: v for b, v in old["buckets"].items() if touched is not None and b not in touched}
-        self._commit({"version": old["version"] + 1, "n": n, "schema": schema.jsonValue(),
+        self._manifests.commit({"version": old["version"] + 1, "n": n, "schema": schema.jsonValue(),
                       "buckets": kept | {str(r[0]): [folder, r[1]] for r in written}})
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import nullif_empty, split_fields, strip_quotes
-from orderflow.operators.ranking import prefix_sum_within_groups
+from orderflow.operators.ranking import prefix_max_within_groups, prefix_sum_within_groups
 
 PARSED_COLUMNS = ["line_id", "file_name", "extract", "line_no", "n_fields", "fields"]
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "landed_at"]
@@ -128,25 +128,47 @@ def extract_rows(parsed: DataFrame, extract: str, columns: list[str]) -> DataFra
                        "n_fields", "line_id", "file_name", "line_no")
 
 
-# Standard CSV field after its comma: a quoted run (doubled quotes inside) or an unquoted run.
+# Standard CSV field after its comma: a quoted run (doubled quotes inside) with what follows its
+# closing quote, or an unquoted run, in which quotes are plain characters.
 # Possessive quantifiers keep the matcher from recursing over long values.
-_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_QUOTED, _UNQUOTED = r'"(?:[^"]++|"")*+"[^,]*+', r'(?!")[^,]*+'
+_WHOLE_FIELDS = f"^(?:,(?:{_QUOTED}|{_UNQUOTED}))*+"
+_CSV_FIELD = f',({_QUOTED}|{_UNQUOTED}|"(?s:.*+))'  # the last: a quote that the file never closes
+
+
+def _ends_inside(opening: str) -> Column:
+    """Whether a quoted field is open after a line that ``opening`` stands before."""
+    text = F.concat(F.lit(opening), F.coalesce("line", F.lit("")))
+    return F.regexp_replace(text, _WHOLE_FIELDS, "") != ""
+
+
+def record_starts(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no``, ``line`` and ``starts``: 1 where no quoted field is open before the line.
+
+    A line either keeps the state before it, turns it round, or sets it whatever it was.
+    So the state before a line is what the last setting line left, turned round once for
+    each turning line since then.
+    """
+    after_outside, after_inside = _ends_inside(","), _ends_inside(',"')
+    base = lines.select("file_name", "line_no", "line", (after_outside & ~after_inside).cast("long").alias("_turns"),
+                        F.when(after_outside == after_inside, after_inside.cast("long")).alias("_sets"))
+    turned = prefix_sum_within_groups(base, ["file_name"], ["line_no"], "_turns", "_turned")
+    # The turns up to the setting line are taken out again by adding them to its state.
+    last = turned.withColumn("_set", F.col("line_no") * 2 + (F.col("_sets") + F.col("_turned")) % 2)
+    state = prefix_max_within_groups(last, ["file_name"], ["line_no"], "_set", "_last_set")
+    return state.select("file_name", "line_no", "line",
+                        (1 - (F.col("_last_set") + F.col("_turned")) % 2).alias("starts"))
 
 
 def parse_quoted(lines: DataFrame) -> DataFrame:
     """Quote-aware parse of landed files, one row per CSV record.
 
-    A line opens a new record when the quote characters before it in its file
-    are balanced. Both the quote count before each line and the running number
-    of record starts are prefix sums per file, computed piecewise over
-    range partitions, so a very large file is split across tasks; only the few
-    lines of one record are joined back together.
+    A quote opens a field only at its start; elsewhere in a plain field it is a character
+    like others. The state before each line and the running number of record starts are
+    worked out piecewise over range partitions, so a very large file is split across
+    tasks; only the few lines of one record are joined back together.
     """
-    quotes = F.length(F.col("line")) - F.length(F.regexp_replace("line", '"', ""))
-    base = lines.select("file_name", "line_no", "line", quotes.alias("_q"))
-    before = prefix_sum_within_groups(base, ["file_name"], ["line_no"], "_q", "_q_before")
-    starts = before.withColumn("_start", (F.col("_q_before") % 2 == 0).cast("long"))
-    numbered = prefix_sum_within_groups(starts, ["file_name"], ["line_no"], "_start", "_record",
+    numbered = prefix_sum_within_groups(record_starts(lines), ["file_name"], ["line_no"], "starts", "_record",
                                         inclusive=True)
     headers = header_line_numbers(lines)
     records = (numbered.groupBy("file_name", "_record").agg(

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +76,20 @@ def test_quoted_parse_matches_python_csv(spark):
     assert got == _python_csv(text)[1:]
 
 
+def test_stray_quotes_match_python_csv_on_random_files(spark):
+    # Made-up files of few characters, so that quotes stand in every position.
+    rng, files = random.Random(5), {"stray": 'id,note\n1,5" pipe,x\n2,"a ""b"" c"d"e,\n3,y'}
+    for i in range(300):
+        files[f"f{i}"] = "h,h\n" + "".join(rng.choice('ab"",,\n') for _ in range(rng.randrange(40)))
+    rows = [(0, f"landing/x/{name}_000.csv", no, line, None)
+            for name, text in files.items() for no, line in enumerate(text.split("\n"), start=1)]
+    got = defaultdict(list)
+    for r in parse_quoted(spark.createDataFrame(rows, golden.LINE_SCHEMA)).orderBy("file_name", "line_no").collect():
+        got[r.extract].append(r.fields)
+    for name, text in files.items():
+        assert got[name] == _python_csv(text)[1:], text
+
+
 def test_double_text_matches_python_repr(spark):
     values = [30.3, 5.0, 0.1, 12345678.9, 1e7, 123456789012.25, -2.5e8, 0.0]
     df = spark.createDataFrame([(v,) for v in values], "v double")

@@ -5,10 +5,12 @@ import pytest
 from compare import assert_same, duck, rows_of_duck, rows_of_spark
 from conftest import data_dir
 from orderflow.plans import (
-    approx, audit, customers, delivery, fact, graphs, ingest, loads, orders, reviews, sales,
+    approx, audit, customers, delivery, erasure, fact, graphs, ingest, loads, orders, reviews, sales, star,
 )
 
 CASES = {
+    "erase_customers": (erasure.erase_customers, erasure.ERASE_CUSTOMERS_SQL),
+    "sales_star_schema": (star.sales_star_schema, star.SALES_STAR_SCHEMA_SQL),
     "review_complaint_words": (reviews.review_complaint_words, reviews.REVIEW_COMPLAINT_WORDS_SQL),
     "next_purchase_curve": (customers.next_purchase_curve, customers.NEXT_PURCHASE_CURVE_SQL),
     "unusual_sales_days": (sales.unusual_sales_days, sales.UNUSUAL_SALES_DAYS_SQL),
