@@ -42,10 +42,10 @@ def payments_per_order(t: Tables) -> DataFrame:
         F.sum(cast_money("payment_value")).alias("paid"))
 
 
-def scored_valid_reviews(t: Tables) -> DataFrame:
-    """Valid reviews whose score is exactly one of '1'..'5', score as int."""
+def scored_valid_reviews(t: Tables, *cols: str) -> DataFrame:
+    """Valid reviews whose score is exactly one of '1'..'5', score as int, with further ``cols``."""
     return (t.reviews.where((F.length("order_id") == 32) & F.col("review_score").isin(SCORES))
-            .select("order_id", F.col("review_score").cast("int").alias("score")))
+            .select("order_id", F.col("review_score").cast("int").alias("score"), *cols))
 
 
 def delivered_orders(t: Tables) -> DataFrame:
