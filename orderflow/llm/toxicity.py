@@ -197,11 +197,12 @@ def fit(texts: list[bytes], toxic: np.ndarray, epochs: int = 6, seed: int = 7) -
     A text's label speaks for one window: at first the one with the most telling word,
     later the one that the network finds worst. Other windows of harmless texts are
     examples too. At the end the worst windows' logits are fitted to the texts' labels.
+    If all labels are alike, every text scores as they say; without labels, as harmless.
     """
     rng = np.random.default_rng(seed)
     net = Network(rng)
     if not 0 < toxic.sum() < len(toxic):  # nothing to tell apart
-        net.scale, net.offset = 0.0, -30.0
+        net.scale, net.offset = 0.0, 30.0 if toxic.any() else -30.0
         return net
     bounds = np.cumsum([0] + [len(x) for x in texts])
     t = Texts(np.frombuffer(b"".join(texts), np.uint8), bounds)

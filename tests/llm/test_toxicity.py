@@ -65,3 +65,10 @@ def test_gradients():
 def test_one_label():
     net = fit([b"a b", b"c"], np.zeros(2, np.float32))
     assert net.score(np.frombuffer(b"a b", np.uint8), np.array([0, 3]))[0] < 0.5
+
+
+def test_labels_that_are_all_alike_decide_every_score():
+    data, bounds = np.frombuffer(b"some words", np.uint8), np.array([0, 10, 10])
+    for labels, low, high in (([1, 1], 0.99, 1), ([0, 0], 0, 0.01), ([], 0, 0.01)):
+        scores = fit([b"one text"] * len(labels), np.array(labels, np.float32)).score(data, bounds)
+        assert ((low <= scores) & (scores <= high)).all()
