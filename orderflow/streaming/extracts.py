@@ -69,8 +69,8 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int,
-                           partition_cols: list[str]) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int,
+                          partition_cols: list[str]) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, "batch_id").parquet(path))
@@ -83,7 +83,7 @@ def start_extract_ingest(spark: SparkSession, landing_dir: str, output_dir: str,
                          files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
     """Append each landed line, parsed, to the output folder of its extract."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(parse_lines(batch, HEADER_NO), output_dir, batch_id, ["extract"])
+        write_batch_partition(parse_lines(batch, HEADER_NO), output_dir, batch_id, ["extract"])
     return _run(read_landed(spark, landing_dir, files_per_batch, source_format), handle,
                 checkpoint, available_now, landing_dir)
 
@@ -141,7 +141,7 @@ def start_daily_purchases(spark: SparkSession, landing_dir: str, state_dir: str,
         if pairs.isEmpty():
             return
         # Stored by day, so recounting the touched days reads only their folders.
-        _write_batch_partition(pairs, pairs_dir, batch_id, ["purchase_day"])
+        write_batch_partition(pairs, pairs_dir, batch_id, ["purchase_day"])
         touched = pairs.select("purchase_day").distinct()
         stored = s.read.schema("order_id string, lines bigint, purchase_day string, "
                                "batch_id int").parquet(pairs_dir)
@@ -179,7 +179,7 @@ def start_seller_item_totals(spark: SparkSession, landing_dir: str, state_dir: s
             (F.col("extract") == "order_items_extract") & (F.col("n_fields") >= 7))
         partial = items.groupBy(field(3).alias("seller_id")).agg(
             F.count(F.lit(1)).alias("items"), F.sum(cast_money(field(5))).alias("value"))
-        _write_batch_partition(partial, state_dir, batch_id, [])
+        write_batch_partition(partial, state_dir, batch_id, [])
     return _run(read_landed(spark, landing_dir, files_per_batch, source_format), handle,
                 checkpoint, available_now, landing_dir)
 

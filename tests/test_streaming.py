@@ -155,3 +155,18 @@ def test_late_payments_are_reported_once(spark, scratch_dir):
     first = start + dt.timedelta(hours=1)
     assert sorted(map(tuple, late_payments.read_late_payments(spark, out).collect())) == [
         (i, first, first + dt.timedelta(hours=24)) for i in ("late", "never")]
+
+
+def test_payments_landing_with_other_files_are_not_missed(spark, scratch_dir):
+    """Made-up orders, whose payments land at the same moment as files of an earlier micro-batch."""
+    start = dt.datetime(2021, 9, 1, 2, 30)
+    landings = [(0, "orders", ["paid", "open"]), (0, "payments", ["paid"]), (24, "orders", ["other"]), (24, "payments", ["other"]),
+                (25, "sellers", ["s"])]
+    landing, out, checkpoint = (f"{scratch_dir}/{x}" for x in ("landing", "out", "checkpoint"))
+    for n, (hour, extract, ids) in enumerate(landings):
+        at = start + dt.timedelta(hours=hour)
+        _land(spark, [(100 * n + k, f"landing/{n}/{extract}_extract_000.csv", k + 1, line, at)
+                      for k, line in enumerate(["id,header", *(f"{i},x" for i in ids)])], landing, n)
+        late_payments.start_late_payments(spark, landing, out, checkpoint).awaitTermination()
+        got = [r[0] for r in late_payments.read_late_payments(spark, out).collect()]
+        assert got == (["open"] if hour == 25 else [])
