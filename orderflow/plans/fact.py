@@ -26,7 +26,7 @@ from orderflow.functions.columns import (
     fill_missing_dates, stamp_partition_date, truncate_date,
 )
 from orderflow.operators.quality import null_counts
-from orderflow.operators.rollup import item_rollup as rollup_items
+from orderflow.operators.rollup import ITEM_GROUP_KEY, item_rollup as rollup_items
 from orderflow.schemas import FACT_COLUMNS, FACT_DATE_COLUMNS, ORDER_TIMESTAMPS, REQUIRED_FACT_COLUMNS
 from orderflow.sources.tables import Tables
 
@@ -59,10 +59,11 @@ def select_valid_reviews(reviews: DataFrame) -> DataFrame:
 # --- branches -----------------------------------------------------------------
 
 def build_item_branch(items: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
-    groups = rollup_items(items)
+    # Dealt by product before the rollup, so that the groups needn't move again to meet their products.
+    groups = rollup_items(items.select(*ITEM_GROUP_KEY, "price", "freight_value").repartition("product_id"))
     return (groups
-            .join(project_sellers(sellers), "seller_id")
             .join(project_products(products), "product_id")
+            .join(project_sellers(sellers), "seller_id")
             .select("order_id", "product_id", "seller_id", "shipping_limit_date",
                     "itens_count", "price", "freight_value", "seller_city",
                     "seller_state", "product_category_name"))
@@ -80,10 +81,9 @@ def build_order_branch(orders: DataFrame, reviews: DataFrame, payments: DataFram
 
 
 def project_fact(joined: DataFrame, partition_date: "str | dt.date | None" = None) -> DataFrame:
-    """Pick the 25 fact columns in table order and stamp the partition date."""
+    """Pick the 25 fact columns in table order and stamp the partition date; dates are dates already."""
     cols = {
         "partition_date": stamp_partition_date(partition_date),
-        **{c: truncate_date(c) for c in FACT_DATE_COLUMNS},
         "payment_sequential": F.col("payment_sequential").cast("bigint"),
         "payment_installments": F.col("payment_installments").cast("bigint"),
         "payment_value": F.col("payment_value").cast("double"),
@@ -93,8 +93,11 @@ def project_fact(joined: DataFrame, partition_date: "str | dt.date | None" = Non
 
 
 def build_order_fact(t: Tables, partition_date: "str | dt.date | None" = None) -> DataFrame:
-    order_side = build_order_branch(t.orders, t.reviews, t.payments, t.customers)
-    item_side = build_item_branch(t.items, t.sellers, t.products)
+    # Dates are cut before the joins, since timestamp texts are most of what an order row would move.
+    orders = t.orders.withColumns({c: truncate_date(c) for c in ORDER_TIMESTAMPS})
+    order_side = build_order_branch(orders, t.reviews, t.payments, t.customers)
+    item_side = build_item_branch(t.items, t.sellers, t.products).withColumn(
+        "shipping_limit_date", truncate_date("shipping_limit_date"))
     return project_fact(order_side.join(item_side, "order_id"), partition_date)
 
 

@@ -58,6 +58,8 @@ def overwrite_partition(df: DataFrame, name: str, partition_date,
     if not table_exists(spark, name):
         append_table(df, name, location)
         return
+    partition = f"partition_date = '{partition_date}'"
+    files_before = set(spark.table(name).where(partition).inputFiles())
     view = f"_reload_batch_{uuid.uuid4().hex[:12]}"
     batch = df.where(F.col("partition_date") == F.lit(str(partition_date)).cast("date"))
     batch.createOrReplaceTempView(view)
@@ -70,9 +72,10 @@ def overwrite_partition(df: DataFrame, name: str, partition_date,
         cols = ", ".join(c for c in FACT_COLUMNS if c != "partition_date")
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (partition_date) "
                   f"SELECT {cols}, partition_date FROM {view}")
-        if batch.isEmpty():  # nothing was swapped in for the old rows
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION "
-                      f"(partition_date = '{partition_date}')")
+        # The same files as before: the batch had no rows to swap in for the old ones. Asking the
+        # batch itself would build it a second time.
+        if files_before and set(spark.table(name).where(partition).inputFiles()) == files_before:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition})")
     finally:
         spark.conf.set(key, previous)
         spark.catalog.dropTempView(view)

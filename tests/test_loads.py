@@ -181,3 +181,19 @@ def test_daily_job_from_seven_paths(spark, scratch_dir):
 
 def extract_of(file_name):
     return file_name.rsplit("/", 1)[-1].rsplit("_", 1)[0]
+
+
+def test_replacing_a_partition_builds_its_batch_once(spark, scratch_dir):
+    from orderflow.sinks.tables import overwrite_partition
+    name = _name()
+    batch = fact.order_fact(spark, data_dir("sf0.001"), "2022-01-02").limit(20)
+    overwrite_partition(batch, name, "2022-01-02", f"{scratch_dir}/table")
+    built = spark.sparkContext.accumulator(0)
+
+    def seen(status):
+        built.add(1)
+        return status
+    counted = batch.withColumn("order_status", F.udf(seen)("order_status"))
+    overwrite_partition(counted, name, "2022-01-02")
+    assert spark.table(name).count() == built.value == 20
+    spark.sql(f"DROP TABLE {name}")
