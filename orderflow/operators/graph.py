@@ -90,8 +90,12 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
     inc = incidence.select(F.col("group"), F.col("item")).distinct()
     sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     inc = inc.join(sizes, "group")
-    weights = inc.groupBy("item").agg(F.sum(F.col("k") - 1).alias("w"),
-                                      F.count(F.lit(1)).alias("groups"))
+    # Every iteration moves groups and items, so they are numbers from here on; the names come back at the end.
+    names = inc.select(F.col("item").alias("name")).distinct().withColumn("item", F.monotonically_increasing_id()).checkpoint()
+    numbers = sizes.select(F.col("group").alias("_group"), F.monotonically_increasing_id().alias("group")).checkpoint()
+    inc = (inc.join(numbers, inc["group"] == numbers["_group"]).join(names, inc["item"] == names["name"])
+           .select(numbers["group"], names["item"], "k"))
+    weights = inc.groupBy("item").agg(F.sum(F.col("k") - 1).alias("w"))
     # Incidences and per-item state are hash-partitioned on the item and keep
     # that partitioning through checkpoints, so an iteration shuffles twice:
     # items to groups (group sums) and groups back to items (inflow).
@@ -123,7 +127,7 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85,
             previous = ranks
             if delta is None or delta < tolerance:
                 break
-    return ranks.select("item", "rank")
+    return ranks.join(names, "item").select(F.col("name").alias("item"), "rank")
 
 
 def distinct_neighbour_counts(incidence: DataFrame, large_group: int = 64) -> DataFrame:
