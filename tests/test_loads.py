@@ -188,12 +188,14 @@ def test_replacing_a_partition_builds_its_batch_once(spark, scratch_dir):
     name = _name()
     batch = fact.order_fact(spark, data_dir("sf0.001"), "2022-01-02").limit(20)
     overwrite_partition(batch, name, "2022-01-02", f"{scratch_dir}/table")
-    built = spark.sparkContext.accumulator(0)
+    built = f"{scratch_dir}/built"
 
     def seen(status):
-        built.add(1)
+        with open(built, "a") as file:
+            file.write("x")
         return status
     counted = batch.withColumn("order_status", F.udf(seen)("order_status"))
     overwrite_partition(counted, name, "2022-01-02")
-    assert spark.table(name).count() == built.value == 20
+    with open(built) as file:
+        assert spark.table(name).count() == len(file.read()) == 20
     spark.sql(f"DROP TABLE {name}")
