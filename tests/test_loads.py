@@ -193,8 +193,8 @@ def test_replacing_a_partition_builds_its_batch_once(spark, scratch_dir):
     def seen(status):
         with open(built, "a") as file:
             file.write("x")
-        return status
-    counted = batch.withColumn("order_status", F.udf(seen)("order_status"))
+        return True
+    counted = batch.where(F.udf(seen, "boolean")("order_status"))
     overwrite_partition(counted, name, "2022-01-02")
     with open(built) as file:
         assert spark.table(name).count() == len(file.read()) == 20
