@@ -15,6 +15,7 @@ from orderflow.sinks.latest import merge_latest_into, read_latest
 from orderflow.sources.lines import PARSED_COLUMNS, field, number_lines, parse_lines
 
 HEADER_NO = 1  # lines of a file are numbered from 1, whichever batch they come in
+BATCH_BYTES = 1 << 30  # of the files that a micro-batch takes
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -25,15 +26,18 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int = 4,
+def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
                 source_format: str = "parquet") -> DataFrame:
     """A stream of landed files; the lines of one may come in several micro-batches.
 
+    A micro-batch takes files up to ``BATCH_BYTES``, so that many small ones don't cost one
+    each, or ``files_per_batch`` files if given.
     ``parquet``: files of landed lines with the ``extract_lines`` columns.
     ``text``: the landed CSV files themselves; their lines are numbered per
     micro-batch (see ``lines_of_batch``).
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = (spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch
+              else spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES))
     if source_format == "parquet":
         return reader.schema(LINE_SCHEMA).parquet(landing_dir)
     if source_format == "text":
@@ -80,7 +84,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int,
 
 def start_extract_ingest(spark: SparkSession, landing_dir: str, output_dir: str,
                          checkpoint: str, available_now: bool = True,
-                         files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
+                         files_per_batch: int | None = None, source_format: str = "parquet") -> StreamingQuery:
     """Append each landed line, parsed, to the output folder of its extract."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(parse_lines(batch, HEADER_NO), output_dir, batch_id, ["extract"])
@@ -103,7 +107,7 @@ def _order_versions(batch: DataFrame) -> DataFrame:
 
 def start_order_status_latest(spark: SparkSession, landing_dir: str, table_path: str,
                               checkpoint: str, available_now: bool = True,
-                              files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
+                              files_per_batch: int | None = None, source_format: str = "parquet") -> StreamingQuery:
     """Upsert each micro-batch's order versions into the current orders table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = _order_versions(batch)
@@ -122,7 +126,7 @@ def read_order_status(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_daily_purchases(spark: SparkSession, landing_dir: str, state_dir: str,
                           checkpoint: str, available_now: bool = True,
-                          files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
+                          files_per_batch: int | None = None, source_format: str = "parquet") -> StreamingQuery:
     """Maintain per purchase day the distinct orders and order lines seen so far.
 
     Each micro-batch stores its (day, order_id, lines) rows under its day and
@@ -167,7 +171,7 @@ def read_daily_purchases(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def start_seller_item_totals(spark: SparkSession, landing_dir: str, state_dir: str,
                              checkpoint: str, available_now: bool = True,
-                             files_per_batch: int = 4, source_format: str = "parquet") -> StreamingQuery:
+                             files_per_batch: int | None = None, source_format: str = "parquet") -> StreamingQuery:
     """Per-batch partial totals per seller, stored under the batch id.
 
     Running totals are the sum of the stored partials (one small row per seller

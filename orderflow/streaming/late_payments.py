@@ -28,7 +28,7 @@ def first_landings(lines: DataFrame) -> DataFrame:
 
 
 def start_late_payments(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
-                        available_now: bool = True, files_per_batch: int = 4,
+                        available_now: bool = True, files_per_batch: int | None = None,
                         wait_hours: float = WAIT_HOURS) -> StreamingQuery:
     """Report each order without a payment ``wait_hours`` after it landed, once also across restarts.
 

@@ -134,6 +134,18 @@ def test_file_landing_in_parts_loses_no_line(spark, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_many_small_files_share_a_micro_batch(spark, scratch_dir):
+    rows = golden.landed_lines()
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for n in range(9):
+        _land(spark, rows[n::9], landing, n)
+    query = extracts.start_extract_ingest(spark, landing, out, ckpt)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0
+    expected = parse_lines(spark.createDataFrame(rows, golden.LINE_SCHEMA))
+    assert sorted(map(tuple, extracts.read_extract_outputs(spark, out).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_late_payments_are_reported_once(spark, scratch_dir):
     """Made-up orders: paid in time, before the order, exactly a day later, too late and never."""
     start = dt.datetime(2021, 9, 1, 2, 30)
